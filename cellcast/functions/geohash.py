@@ -52,16 +52,16 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _axis_index(v: Column, span: float, bits: int) -> Column:
-    """Index of the cell holding ``v`` on one axis, ``v`` within [-span/2, span/2]."""
-    width = span / (1 << bits)
-    q = F.floor(v / F.lit(width))
-    # q * width is exact (q is a small integer and width a binary fraction),
-    # so comparing against it undoes any rounding in the division above.
-    q = (
-        F.when(v < q * F.lit(width), q - 1)
-        .when(v >= (q + 1) * F.lit(width), q + 1)
-        .otherwise(q)
-    )
+    """Index of the cell holding ``v`` on one axis, for ``v`` within [-span/2, span/2].
+
+    ``floor(v / width)`` can only be one too high: the true quotient of a
+    point just below a boundary may round up onto the boundary's integer,
+    but rounding never crosses an integer from above. Comparing ``v`` with
+    the exact boundary ``q * width`` undoes that case.
+    """
+    width = F.lit(span / (1 << bits))
+    q = F.floor(v / width)
+    q = q - F.when(v < q * width, F.lit(1)).otherwise(F.lit(0))
     return F.least(q + F.lit(1 << (bits - 1)), F.lit((1 << bits) - 1))
 
 
@@ -153,9 +153,15 @@ def cell_index(lat: Column | str, lon: Column | str, precision: int) -> tuple[Co
 
 
 def geohash(lat: Column | str, lon: Column | str, precision: int = 4) -> Column:
-    """Geohash of a point; NULL when either coordinate is NULL, NaN or out of range."""
-    col_index, row_index = cell_index(lat, lon, precision)
-    return geohash_from_index(col_index, row_index, precision)
+    """Geohash of a point; NULL when either coordinate is NULL, NaN or out of range.
+
+    The range check wraps the whole expression once, so the cell indices
+    inside it are plain arithmetic.
+    """
+    lat, lon = _as_col(lat).cast("double"), _as_col(lon).cast("double")
+    lon_bits, lat_bits = _bits(precision)
+    text = _to_text(_axis_index(lon, 360.0, lon_bits), _axis_index(lat, 180.0, lat_bits), precision)
+    return F.when(in_range(lat, lon), text)
 
 
 def geohash_from_index(col_index: Column, row_index: Column, precision: int) -> Column:

@@ -125,7 +125,8 @@ def geocode_request_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def geocode_lookup_resolve(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct query of incomplete hotels resolved against the offline geocoder."""
-    return _provider(spark, root).resolve(geocode.distinct_queries(_hotels(spark, root)))
+    answers = _provider(spark, root).resolve(geocode.distinct_queries(_hotels(spark, root)))
+    return geocode.resolved_points(answers)
 
 
 def geocode_response_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.functions.coordinates import valid_point
 from cellcast.functions.dates import is_calendar_date
 from cellcast.functions.geohash import cell_box, geohash
+from cellcast.functions.means import mean_of, mean_parts
 from cellcast.operators.joins import join_dimension
 
 MEASURES = ("avg_tmpr_f", "avg_tmpr_c")
@@ -23,10 +25,14 @@ def with_geohash(
 def usable_readings(
     readings: DataFrame, precision: int = 4, date_col: str = "wthr_date", lat: str = "lat", lon: str = "lng"
 ) -> DataFrame:
-    """Readings with a cell and a valid date, tagged with ``geohash``."""
-    return with_geohash(readings, lat, lon, precision).where(
-        F.col("geohash").isNotNull() & is_calendar_date(date_col)
-    )
+    """Readings with a cell and a valid date, tagged with ``geohash``.
+
+    The filter tests the point's range (which is exactly when the cell is
+    not NULL) before the cell is computed, so the geohash is evaluated once
+    per kept row and never inside a filter.
+    """
+    kept = readings.where(valid_point(lat, lon) & is_calendar_date(date_col))
+    return with_geohash(kept, lat, lon, precision)
 
 
 def cell_day_rollup(
@@ -41,15 +47,21 @@ def cell_day_rollup(
 
     Readings without a cell or with an invalid date are left out. Each
     measure is averaged on its own over its non-NULL values (NaN makes the
-    mean NaN), and repeated readings count as often as they occur. The
+    mean NaN), and repeated readings count as often as they occur. Means
+    are exact sums (see ``cellcast.functions.means``), so the result does
+    not depend on partitioning. The
     point is the group's least (lat, lng) pair, so both coordinates come from
     one reading and the result does not depend on row order.
     """
     kept = usable_readings(readings, precision, date_col, lat, lon)
-    aggs = [F.avg(m).alias(m) for m in measures]
+    aggs = [part for m in measures for part in mean_parts(m, m)]
     aggs.append(F.min(F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lng"))).alias("_point"))
     return kept.groupBy(date_col, "geohash").agg(*aggs).select(
-        date_col, "geohash", *measures, F.col("_point.lat").alias("lat"), F.col("_point.lng").alias("lng")
+        date_col,
+        "geohash",
+        *[mean_of(m).alias(m) for m in measures],
+        F.col("_point.lat").alias("lat"),
+        F.col("_point.lng").alias("lng"),
     )
 
 

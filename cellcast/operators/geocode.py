@@ -45,15 +45,28 @@ class LookupGeocoder:
         )
 
     def resolve(self, queries: DataFrame) -> DataFrame:
+        """One row per query: the lookup's lat and lng as stored, and the status.
+
+        status is 'ok' when both values exist. A row with only one value
+        keeps it, so coordinate repair can still fill that axis.
+        """
         found = F.col("_g_lat").isNotNull() & F.col("_g_lng").isNotNull()
         return queries.select("query").join(self.lookup, "query", "left").select(
             "query",
-            F.when(found, F.col("_g_lat")).alias("lat"),
-            F.when(found, F.col("_g_lng")).alias("lng"),
+            F.col("_g_lat").alias("lat"),
+            F.col("_g_lng").alias("lng"),
             F.when(found, F.lit(OK)).otherwise(F.lit(NOT_FOUND)).alias("status"),
         )
 
 
+def resolved_points(answers: DataFrame) -> DataFrame:
+    """Provider answers with lat and lng kept only where the status is 'ok'."""
+    ok = F.col("status") == OK
+    return answers.select(
+        "query", F.when(ok, F.col("lat")).alias("lat"), F.when(ok, F.col("lng")).alias("lng"), "status"
+    )
+
+
 def parse_responses(responses: DataFrame, body: str = "body", status: str = "http_status") -> DataFrame:
     """Classify each logged call and take the first match's point.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.dates import DATE_FORMAT, is_calendar_date
 from cellcast.functions.geohash import in_range
+from cellcast.functions.means import mean_of, mean_parts
 from cellcast.operators.cells import cell_day_rollup, usable_readings
 
 READING_COLUMNS = ("wthr_date", "lat", "lng", "avg_tmpr_f", "avg_tmpr_c", "year", "month", "day")
@@ -113,9 +114,10 @@ def monthly_cell_mean(readings: DataFrame, precision: int = 4) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.count_distinct("wthr_date").alias("days"),
-            F.avg("avg_tmpr_f").alias("mean_f"),
-            F.avg("avg_tmpr_c").alias("mean_c"),
+            *mean_parts("avg_tmpr_f", "f"),
+            *mean_parts("avg_tmpr_c", "c"),
         )
+        .select("month", "geohash", "readings", "days", mean_of("f").alias("mean_f"), mean_of("c").alias("mean_c"))
     )
 
 
