@@ -12,10 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.operators import approx, geocode, grid, hotels, repair, temperature, weather
+from cellcast.operators import (
+    approx,
+    clusters,
+    geocode,
+    grid,
+    hotels,
+    imputation,
+    nearest,
+    neighbors,
+    repair,
+    temperature,
+    weather,
+)
 from cellcast.operators.cells import cell_day_rollup, join_by_cell, with_geohash
 from cellcast.operators.geocode import LookupGeocoder
 from cellcast.plans import enrichment as enrich_plan
+from cellcast.plans import refresh
 from cellcast.plans.enrichment import ENRICHED_COLUMNS
 from cellcast.sources.tables import read_table, table_path
 from cellcast.sources.workspace import scratch_path
@@ -327,3 +340,54 @@ def hotel_weather_enrich(spark: SparkSession, root: str, year=DEFAULT_YEAR, prec
         precision=precision,
         quarantine_path=scratch_path(spark, "quarantine"),
     )
+
+
+def enriched_daily_write(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment written in one write to new day folders, read back."""
+    return refresh.rewrite_days(enrichment(spark, root), scratch_path(spark, "enriched-daily"))
+
+
+def enriched_day_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Write the enrichment, then replace the days of a re-delivery with its own enrichment."""
+    out = scratch_path(spark, "enriched-rewrite")
+    tagged = _tagged(spark, root)
+    readings = _readings(spark, root).where(F.col("year") == DEFAULT_YEAR)
+    refresh.rewrite_days(enrich_plan.enrich(readings, tagged), out)
+    resend = read_table(spark, root, "weather_resend").where(F.col("year") == DEFAULT_YEAR)
+    return refresh.rewrite_days(enrich_plan.enrich(resend, tagged), out)
+
+
+def enriched_output_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole job, then check its day folders against counts computed without writing."""
+    out = scratch_path(spark, "enriched-audit")
+    enrich_plan.run(
+        spark,
+        table_path(root, "hotel_rows"),
+        table_path(root, "weather_readings"),
+        table_path(root, "geocode_lookup"),
+        out,
+    )
+    readings = _readings(spark, root).where(F.col("year") == DEFAULT_YEAR)
+    expected = refresh.expected_rows_per_date(readings, _tagged(spark, root))
+    return refresh.audit_output(spark, out, expected)
+
+
+def hotel_nearest_reading_point(spark: SparkSession, root: str) -> DataFrame:
+    """Each placeable repaired hotel with its nearest reading point by great-circle distance."""
+    return nearest.hotel_nearest_points(_repaired(spark, root), _readings(spark, root))
+
+
+def neighbor_cell_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Hotel-dates filled from the closest ring of neighbouring cells with readings."""
+    return neighbors.neighbor_fill(_tagged(spark, root), _rollup(spark, root), PRECISION, 3)
+
+
+def hotel_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ids grouped by shared addresses, followed through chains."""
+    return clusters.id_clusters(_hotels(spark, root))
+
+
+def temperature_c_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """°C predicted from °F, place and date; the held-out error is logged."""
+    predicted, _ = imputation.impute_c(_readings(spark, root))
+    return predicted

@@ -1 +1,21 @@
 """Structured Streaming versions of the rollup, deduplication, quarantine and enrichment."""
+
+from cellcast.streaming.readings import (
+    READING_SCHEMA,
+    latest_cell_days,
+    read_reading_stream,
+    start_cell_day_means,
+    start_dedup,
+    start_enrich,
+    start_quarantine,
+)
+
+__all__ = [
+    "READING_SCHEMA",
+    "latest_cell_days",
+    "read_reading_stream",
+    "start_cell_day_means",
+    "start_dedup",
+    "start_enrich",
+    "start_quarantine",
+]
