@@ -105,10 +105,18 @@ def _kept(p: int = 4, src: str = "weather_readings", name: str = "kept") -> str:
     )
 
 
+def _exact_avg(c: str) -> str:
+    """Mean through an exact decimal sum; NaN when any value is NaN."""
+    return (
+        f"CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
+        f"ELSE CAST(avg(TRY_CAST({c} AS DECIMAL(38, 10))) AS DOUBLE) END"
+    )
+
+
 def _rollup(p: int = 4, src: str = "weather_readings", name: str = "rollup") -> str:
     return (
-        f"{_kept(p, src, name + '_kept')}, {name} AS (SELECT wthr_date, geohash, favg(avg_tmpr_f) AS avg_tmpr_f, "
-        f"favg(avg_tmpr_c) AS avg_tmpr_c, min({{'lat': lat, 'lng': lng}}) AS _p FROM {name}_kept GROUP BY wthr_date, geohash)"
+        f"{_kept(p, src, name + '_kept')}, {name} AS (SELECT wthr_date, geohash, {_exact_avg('avg_tmpr_f')} AS avg_tmpr_f, "
+        f"{_exact_avg('avg_tmpr_c')} AS avg_tmpr_c, min({{'lat': lat, 'lng': lng}}) AS _p FROM {name}_kept GROUP BY wthr_date, geohash)"
     )
 
 
@@ -328,7 +336,7 @@ WEATHER_POINT_CATALOG_SQL = (
 
 WEATHER_MONTHLY_CELL_MEAN_SQL = (
     f"WITH {_kept()} SELECT substr(wthr_date, 1, 7) AS month, geohash, count(*) AS readings, "
-    "count(DISTINCT wthr_date) AS days, favg(avg_tmpr_f) AS mean_f, favg(avg_tmpr_c) AS mean_c "
+    f"count(DISTINCT wthr_date) AS days, {_exact_avg('avg_tmpr_f')} AS mean_f, {_exact_avg('avg_tmpr_c')} AS mean_c "
     "FROM kept GROUP BY 1, 2"
 )
 
@@ -440,3 +448,64 @@ def _sweep() -> str:
 
 
 GEOHASH_PRECISION_SWEEP_SQL = _sweep()
+
+_YMD = "substr(wthr_date, 1, 4) AS year, substr(wthr_date, 6, 2) AS month, substr(wthr_date, 9, 2) AS day"
+
+ENRICHED_DAILY_WRITE_SQL = HOTEL_WEATHER_ENRICH_SQL
+
+ENRICH_RESTART_AFTER_STOP_SQL = HOTEL_WEATHER_ENRICH_SQL
+
+WEATHER_STREAM_ENRICH_SQL = f"WITH {_enriched('')} SELECT *, {_YMD} FROM enriched"
+
+ENRICHED_INCREMENTAL_REFRESH_SQL = (
+    f"WITH {_enriched('WHERE make_date(year, month, day) <= DATE ' + chr(39) + '2017-01-03' + chr(39))} "
+    f"SELECT *, {_YMD} FROM enriched"
+)
+
+ENRICHED_DAY_REWRITE_SQL = (
+    f"WITH {_tagged()}, {_rollup(4, '(SELECT * FROM weather_readings WHERE year = 2016)', 'r1')}, "
+    f"{_rollup(4, '(SELECT * FROM weather_resend WHERE year = 2016)', 'r2')}, "
+    f"e1 AS (SELECT {ENRICHED_COLS} FROM r1 r LEFT JOIN tagged h ON h.geohash = r.geohash), "
+    f"e2 AS (SELECT {ENRICHED_COLS} FROM r2 r LEFT JOIN tagged h ON h.geohash = r.geohash), "
+    "e AS (SELECT * FROM e1 WHERE wthr_date NOT IN (SELECT wthr_date FROM e2) UNION ALL SELECT * FROM e2) "
+    f"SELECT *, {_YMD} FROM e"
+)
+
+ENRICHED_OUTPUT_AUDIT_SQL = (
+    f"WITH {_enriched()} SELECT wthr_date, count(*) AS rows, count(Latitude) AS hotel_rows, "
+    "count(DISTINCT geohash) AS cells, true AS ok FROM enriched GROUP BY wthr_date"
+)
+
+WEATHER_STREAM_CELL_DAY_MEAN_SQL = WEATHER_CELL_DAY_ROLLUP_SQL
+
+WEATHER_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM weather_readings"
+
+WEATHER_STREAM_QUARANTINE_SQL = (
+    "SELECT *, CASE "
+    f"WHEN NOT {_valid_date('wthr_date')} THEN 'bad_date' "
+    "WHEN lat IS NULL OR lng IS NULL THEN 'no_point' "
+    "WHEN isnan(lat) OR isnan(lng) OR lat NOT BETWEEN -90 AND 90 OR lng NOT BETWEEN -180 AND 180 THEN 'bad_point' "
+    "END AS reason FROM weather_readings"
+)
+
+WEATHER_YEAR_SCAN_SQL = (
+    "SELECT wthr_date, lat, lng, avg_tmpr_f, avg_tmpr_c, year, month, day FROM weather_readings WHERE year = 2016"
+)
+
+_VALID_POINT_LL = (
+    "Latitude IS NOT NULL AND Longitude IS NOT NULL AND NOT isnan(Latitude) AND NOT isnan(Longitude) "
+    "AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180"
+)
+
+HOTEL_NEAREST_READING_POINT_SQL = (
+    f"WITH {PARSED}, {REPAIRED}, h AS (SELECT Id, Latitude, Longitude, row_number() OVER () AS rid FROM repaired "
+    f"WHERE {_VALID_POINT_LL}), "
+    "p AS (SELECT DISTINCT lat, lng FROM weather_readings WHERE lat IS NOT NULL AND lng IS NOT NULL "
+    "AND NOT isnan(lat) AND NOT isnan(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180), "
+    "d AS (SELECT h.rid, h.Id, h.Latitude, h.Longitude, p.lat, p.lng, "
+    "2 * 6371.0088 * asin(least(sqrt(pow(sin(radians(p.lat - h.Latitude) / 2), 2) + cos(radians(h.Latitude)) "
+    "* cos(radians(p.lat)) * pow(sin(radians(p.lng - h.Longitude) / 2), 2)), 1)) AS distance_km FROM h, p) "
+    "SELECT Id, Latitude, Longitude, arg_min(lat, (distance_km, lat, lng)) AS lat, "
+    "arg_min(lng, (distance_km, lat, lng)) AS lng, min(distance_km) AS distance_km FROM d "
+    "GROUP BY rid, Id, Latitude, Longitude"
+)
