@@ -40,14 +40,16 @@ def _cell(prefix: str, side: float) -> list:
     return [F.floor(F.col(f"{prefix}{a}") / F.lit(side)).alias(f"_c{a}") for a in "xyz"]
 
 
-_OFFSETS = F.array(
-    *[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-        for dx in (-1, 0, 1)
-        for dy in (-1, 0, 1)
-        for dz in (-1, 0, 1)
-    ]
-)
+def _offsets():
+    """The 27 cube offsets of a 3x3x3 block."""
+    return F.array(
+        *[
+            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
+            for dx in (-1, 0, 1)
+            for dy in (-1, 0, 1)
+            for dz in (-1, 0, 1)
+        ]
+    )
 
 
 def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude", lng: str = "Longitude") -> DataFrame:
@@ -76,7 +78,7 @@ def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude",
         probes = open_places.select(
             "*", *[c.alias(f"_h{a}") for c, a in zip(_cell("_p", side), "xyz")]
         ).select(
-            "*", F.explode(_OFFSETS).alias("_o")
+            "*", F.explode(_offsets()).alias("_o")
         ).select(
             "_plat", "_plng", "_px", "_py", "_pz",
             (F.col("_hx") + F.col("_o.dx")).alias("_cx"),
