@@ -25,15 +25,22 @@ _PARTS = ("h", "l", "n", "nan", "pinf", "ninf")
 
 
 def mean_parts(c: Column | str, name: str) -> list[Column]:
-    """Aggregate columns whose combination by ``mean_of`` is the mean of ``c``."""
+    """Aggregate columns whose combination by ``mean_of`` is the mean of ``c``.
+
+    ``rint`` rounds with plain double arithmetic; NaN, infinities and NULL
+    all fail the ``abs`` test and add nothing to the fixed-point sum.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-    fixed = finite & (F.abs(c) < F.lit(FIXED_LIMIT))
-    hi = F.when(fixed, F.round(c * F.lit(float(SCALE))).cast("long")).otherwise(F.lit(0).cast("long"))
-    lo = F.when(fixed, c - hi / F.lit(float(SCALE))).when(finite, c).otherwise(F.lit(0.0))
+    fixed = F.abs(c) < F.lit(FIXED_LIMIT)
+    hi = F.rint(c * F.lit(float(SCALE))).cast("long")
+    residual = (
+        F.when(fixed, c - hi / F.lit(float(SCALE)))
+        .when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(0.0))
+        .otherwise(c)
+    )
     return [
-        F.sum(F.when(c.isNotNull(), hi)).alias(f"_{name}_h"),
-        F.sum(F.when(c.isNotNull(), lo)).alias(f"_{name}_l"),
+        F.sum(F.when(fixed, hi).otherwise(F.lit(0).cast("long"))).alias(f"_{name}_h"),
+        F.sum(residual).alias(f"_{name}_l"),
         F.count(c).alias(f"_{name}_n"),
         F.count_if(F.isnan(c)).alias(f"_{name}_nan"),
         F.count_if(c == F.lit(float("inf"))).alias(f"_{name}_pinf"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.coordinates import valid_point
 from cellcast.functions.dates import is_calendar_date
-from cellcast.functions.geohash import cell_box, geohash
+from cellcast.functions.geohash import cell_box, cell_index, geohash, geohash_from_index
 from cellcast.functions.means import mean_of, mean_parts
 from cellcast.operators.joins import join_dimension
 
@@ -18,8 +18,17 @@ ROLLUP_COLUMNS = ("wthr_date", "geohash", "avg_tmpr_f", "avg_tmpr_c", "lat", "ln
 def with_geohash(
     df: DataFrame, lat: str, lon: str, precision: int = 4, name: str = "geohash"
 ) -> DataFrame:
-    """Add the geohash cell of each row's point; NULL for unusable points."""
-    return df.withColumn(name, geohash(lat, lon, precision))
+    """Add the geohash cell of each row's point; NULL for unusable points.
+
+    The two cell indices are computed in their own projection and the text
+    from them in the next, so each index is evaluated once per row rather
+    than once per character.
+    """
+    col_index, row_index = cell_index(lat, lon, precision)
+    staged = df.withColumns({"_cc_x": col_index, "_cc_y": row_index})
+    return staged.withColumn(
+        name, F.when(F.col("_cc_x").isNotNull(), geohash_from_index(F.col("_cc_x"), F.col("_cc_y"), precision))
+    ).drop("_cc_x", "_cc_y")
 
 
 def usable_readings(
