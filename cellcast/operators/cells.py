@@ -41,7 +41,11 @@ def usable_readings(
     per kept row and never inside a filter.
     """
     kept = readings.where(valid_point(lat, lon) & is_calendar_date(date_col))
-    return with_geohash(kept, lat, lon, precision)
+    # Every kept row has a cell; declaring the column non-nullable stops the
+    # optimizer from inferring an IS NOT NULL filter for inner joins on it
+    # and pushing a second copy of the cell expression down into the scan.
+    tagged = with_geohash(kept, lat, lon, precision)
+    return tagged.withColumn("geohash", F.coalesce(F.col("geohash"), F.lit("")))
 
 
 def cell_day_rollup(
