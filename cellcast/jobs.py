@@ -27,6 +27,7 @@ from cellcast.operators import (
 )
 from cellcast.operators.cells import cell_day_rollup, join_by_cell, with_geohash
 from cellcast.operators.geocode import LookupGeocoder
+from cellcast.operators.joins import spread_narrow
 from cellcast.plans import enrichment as enrich_plan
 from cellcast.plans import refresh
 from cellcast.plans.enrichment import ENRICHED_COLUMNS
@@ -307,8 +308,14 @@ def geohash_precision_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_join_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw reading paired with every repaired hotel of its cell."""
-    readings = weather_geohash(spark, root).select("geohash", "wthr_date", "lat", "lng", "avg_tmpr_f", "avg_tmpr_c")
+    """Every raw reading paired with every repaired hotel of its cell.
+
+    A dense cell pairs each of its readings with each of its hotels, so the
+    readings are spread over all cores first when their scan is narrow.
+    """
+    readings = with_geohash(spread_narrow(_readings(spark, root)), "lat", "lng", PRECISION).select(
+        "geohash", "wthr_date", "lat", "lng", "avg_tmpr_f", "avg_tmpr_c"
+    )
     places = _tagged(spark, root).select("geohash", *hotels.HOTEL_COLUMNS)
     return join_by_cell(readings, places, "left").select(*ENRICHED_COLUMNS[:2], "lat", "lng", "avg_tmpr_f",
                                                          "avg_tmpr_c", *hotels.HOTEL_COLUMNS)

@@ -2,7 +2,7 @@
 
 Points and hotels become unit vectors, where the straight-line (chord)
 distance grows with the great-circle distance. Space is cut into cubes of
-side ``s``. A hotel is compared with the points in the 27 cubes around its
+side ``s``, starting from a side at which a cube holds about one point. A hotel is compared with the points in the 27 cubes around its
 own; any point outside that block is at least ``s`` away, so when the best
 chord found is below ``s`` the answer is final. Hotels still open move on
 to cubes twice as large, up to cubes that cover the whole sphere, so
@@ -13,6 +13,7 @@ not over data, and each level's open hotels are checkpointed.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.coordinates import haversine_km, valid_point
 from cellcast.operators.joins import join_dimension
 
-BASE_CUBE = 1.0 / 512.0
+SMALLEST_CUBE = 1.0 / 4096.0
 # A cube side of 4 covers the whole [-1, 1]^3 box from any cell, so this is the last level.
 LAST_CUBE = 4.0
 MARGIN = 1e-12
@@ -52,6 +53,14 @@ def _offsets():
     )
 
 
+def starting_side(n_points: int) -> float:
+    """A power-of-two cube side at which a cube of the sphere's surface holds about one point."""
+    if n_points <= 0:
+        return LAST_CUBE
+    side = math.sqrt(4 * math.pi / n_points)
+    return min(LAST_CUBE, max(SMALLEST_CUBE, 2.0 ** round(math.log2(side))))
+
+
 def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude", lng: str = "Longitude") -> DataFrame:
     """For each distinct place point, the nearest of ``points`` (columns lat, lng).
 
@@ -72,7 +81,7 @@ def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude",
         .select("lat", "lng", *_unit(F.col("lat"), F.col("lng"), "_q"))
     )
     found = []
-    side = BASE_CUBE
+    side = starting_side(pts.count())
     while True:
         keyed_pts = pts.select("lat", "lng", "_qx", "_qy", "_qz", *_cell("_q", side))
         probes = open_places.select(
