@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.coordinates import valid_point
 from cellcast.functions.dates import is_calendar_date
-from cellcast.functions.geohash import cell_box, cell_index, geohash, geohash_from_index
+from cellcast.functions.geohash import cell_box, cell_index, geohash_from_index
 from cellcast.functions.means import mean_of, mean_parts
 from cellcast.operators.joins import join_dimension
 
