@@ -332,7 +332,7 @@ def enrichment(spark: SparkSession, root: str, year=DEFAULT_YEAR, precision: int
 
 def enriched_date_slice(spark: SparkSession, root: str, date: str = "2016-10-02") -> DataFrame:
     """The enriched rows of one date."""
-    return enrichment(spark, root).where(F.col("wthr_date") == date)
+    return weather.for_date(enrichment(spark, root), date)
 
 
 def hotel_weather_enrich(spark: SparkSession, root: str, year=DEFAULT_YEAR, precision: int = PRECISION) -> DataFrame:

@@ -21,6 +21,29 @@ from cellcast.operators.hotels import (
 )
 
 
+def flatten_point(df: DataFrame, key: str, point: str, lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """The key and the two fields of a (lat, lng) struct column as flat columns."""
+    return df.select(key, F.col(f"{point}.lat").alias(lat), F.col(f"{point}.lng").alias(lng))
+
+
+def attach_patches(df: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """Attach correction rows by key, keeping every original row.
+
+    ``patches`` must hold at most one row per key, so no row is multiplied.
+    """
+    return df.join(patches, key, "left")
+
+
+def fill_from(df: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
+    """Fill each NULL target column from its fallback column, then drop the fallbacks.
+
+    Each target is filled on its own, so a row may keep one of its own values
+    and take the other from the fallback.
+    """
+    filled = df.withColumns({t: F.coalesce(F.col(t), F.col(f)) for t, f in fallbacks.items()})
+    return filled.drop(*fallbacks.values())
+
+
 def geocode_incomplete(hotels: DataFrame, provider) -> DataFrame:
     """Provider answers for each distinct query of incomplete rows."""
     parsed = with_address_query(coerce_coordinates(hotels))
@@ -37,16 +60,10 @@ def repair_with_sources(hotels: DataFrame, provider, answers: DataFrame | None =
     answers = answers.select(
         "query", F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"), F.col("status").alias("_g_status")
     )
-    joined = parsed.join(answers, "query", "left")
-    return joined.select(
-        *[F.col(c) for c in HOTEL_COLUMNS[:5]],
-        F.coalesce(F.col("Latitude"), F.col("_g_lat")).alias("Latitude"),
-        F.coalesce(F.col("Longitude"), F.col("_g_lng")).alias("Longitude"),
-        "query",
-        F.col("Latitude").alias("_own_lat"),
-        F.col("Longitude").alias("_own_lng"),
-        "_g_status",
-    )
+    own = parsed.withColumns({"_own_lat": F.col("Latitude"), "_own_lng": F.col("Longitude")})
+    joined = attach_patches(own, answers, "query")
+    repaired = fill_from(joined, {"Latitude": "_g_lat", "Longitude": "_g_lng"})
+    return repaired.select(*HOTEL_COLUMNS, "query", "_own_lat", "_own_lng", "_g_status")
 
 
 def repair_coordinates(hotels: DataFrame, provider, answers: DataFrame | None = None) -> DataFrame:

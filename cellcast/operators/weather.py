@@ -64,6 +64,11 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     return dated.where(F.col("days_late") >= 1)
 
 
+def for_date(df: DataFrame, date: str, date_col: str = "wthr_date") -> DataFrame:
+    """Rows of one date; the equality is pushed down to the scan below any rollup or join."""
+    return df.where(F.col(date_col) == date)
+
+
 def distinct_dates(readings: DataFrame, date_col: str = "wthr_date") -> DataFrame:
     """Each non-NULL date text with its row count and whether it is a real date."""
     return (

@@ -207,3 +207,13 @@ def test_response_parse_outcomes(spark):
         "q6": ("not_found", None, None),
         "q7": ("ok", 3.0, 4.5),
     }
+
+
+def test_small_repair_operators(spark):
+    from cellcast.operators.repair import attach_patches, fill_from, flatten_point
+
+    base = spark.createDataFrame([(1, None, 2.0), (2, 3.0, None), (3, None, None)], "k int, a double, b double")
+    found = spark.createDataFrame([(1, (7.0, 8.0)), (2, (9.0, None))], "k int, p struct<lat: double, lng: double>")
+    patches = flatten_point(found, "k", "p", "pa", "pb")
+    got = sorted(tuple(r) for r in fill_from(attach_patches(base, patches, "k"), {"a": "pa", "b": "pb"}).collect())
+    assert got == [(1, 7.0, 2.0), (2, 3.0, None), (3, None, None)]
