@@ -2,7 +2,7 @@
 
 Points and hotels become unit vectors, where the straight-line (chord)
 distance grows with the great-circle distance. Space is cut into cubes of
-side ``s``, starting from a side at which a cube holds about one point. A hotel is compared with the points in the 27 cubes around its
+side ``s``, starting from a side at which a cube holds a few points. A hotel is compared with the points in the 27 cubes around its
 own; any point outside that block is at least ``s`` away, so when the best
 chord found is below ``s`` the answer is final. Hotels still open move on
 to cubes twice as large, up to cubes that cover the whole sphere, so
@@ -53,11 +53,19 @@ def _offsets():
     )
 
 
+POINTS_PER_CUBE = 4
+
+
 def starting_side(n_points: int) -> float:
-    """A power-of-two cube side at which a cube of the sphere's surface holds about one point."""
+    """A power-of-two cube side at which a cube of the sphere's surface holds a few points.
+
+    With a few points per cube, most places find their answer within the
+    first block of 27 cubes, while each place still meets only about a
+    hundred candidates on average.
+    """
     if n_points <= 0:
         return LAST_CUBE
-    side = math.sqrt(4 * math.pi / n_points)
+    side = math.sqrt(POINTS_PER_CUBE * 4 * math.pi / n_points)
     return min(LAST_CUBE, max(SMALLEST_CUBE, 2.0 ** round(math.log2(side))))
 
 
