@@ -96,7 +96,7 @@ def split_placeable(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
 def centroid_fallback(repaired: DataFrame) -> DataFrame:
     """Fill NULL axes from the mean point of well-placed hotels of the same city and country.
 
-    Reference rows have a valid point and non-NULL City and Country; the
+    Well-placed rows have a valid point and non-NULL City and Country; the
     centroid counts repeated rows. ``filled`` tells whether an axis came
     from a centroid.
     """
