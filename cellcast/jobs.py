@@ -31,6 +31,7 @@ from cellcast.operators.joins import spread_narrow
 from cellcast.plans import enrichment as enrich_plan
 from cellcast.plans import refresh
 from cellcast.plans.enrichment import ENRICHED_COLUMNS
+from cellcast.sources.folders import write_split
 from cellcast.sources.tables import read_table, table_path
 from cellcast.sources.workspace import scratch_path
 
@@ -110,8 +111,9 @@ def coordinate_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_row_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired hotel rows that cannot be placed in a cell, with the reason."""
-    return hotels.split_placeable(_repaired(spark, root))[1]
+    """Repaired hotel rows that cannot be placed in a cell, written apart from the clean rows."""
+    clean, quarantined = hotels.split_placeable(_repaired(spark, root))
+    return write_split(clean, quarantined, scratch_path(spark, "hotels-clean"), scratch_path(spark, "hotels-quarantine"))
 
 
 def city_centroid_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -154,11 +156,10 @@ def geocode_failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geocode_cache_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The lookup table merged with successful logged answers, written and read back."""
-    merged = geocode.merge_answers(read_table(spark, root, "geocode_lookup"), geocode_response_parse(spark, root))
-    path = scratch_path(spark, "geocode-cache")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The lookup table merged with successful logged answers, written as a new table and read back."""
+    return geocode.write_merged_lookup(
+        read_table(spark, root, "geocode_lookup"), geocode_response_parse(spark, root), scratch_path(spark, "geocode-cache")
+    )
 
 
 def geocode_disagreement(spark: SparkSession, root: str) -> DataFrame:
@@ -180,8 +181,9 @@ def weather_cell_day_rollup(spark: SparkSession, root: str, precision: int = PRE
 
 
 def weather_reading_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Readings that cannot be used, with the reason."""
-    return weather.split_readings(_readings(spark, root))[1]
+    """Readings that cannot be used, with the reason, written apart from the clean readings."""
+    clean, quarantined = weather.split_readings(_readings(spark, root))
+    return write_split(clean, quarantined, scratch_path(spark, "readings-clean"), scratch_path(spark, "readings-quarantine"))
 
 
 def weather_distinct_dates(spark: SparkSession, root: str) -> DataFrame:

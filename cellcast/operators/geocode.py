@@ -146,6 +146,17 @@ def merge_answers(lookup: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+def write_merged_lookup(lookup: DataFrame, parsed: DataFrame, output_path: str) -> DataFrame:
+    """Merge answers into the lookup and write the result as the new lookup table.
+
+    ``output_path`` is replaced as a whole. It must not be the folder the
+    old lookup is read from: write the new table beside it and point
+    readers at it, so a failed write never leaves a half-replaced lookup.
+    """
+    merge_answers(lookup, parsed).write.mode("overwrite").parquet(output_path)
+    return lookup.sparkSession.read.parquet(output_path)
+
+
 def disagreement(hotels: DataFrame, lookup: DataFrame) -> DataFrame:
     """Distance between each complete hotel's own point and the geocoder's point."""
     parsed = with_address_query(coerce_coordinates(hotels)).where(valid_point("Latitude", "Longitude"))

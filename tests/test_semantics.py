@@ -217,3 +217,14 @@ def test_small_repair_operators(spark):
     patches = flatten_point(found, "k", "p", "pa", "pb")
     got = sorted(tuple(r) for r in fill_from(attach_patches(base, patches, "k"), {"a": "pa", "b": "pb"}).collect())
     assert got == [(1, 7.0, 2.0), (2, 3.0, None), (3, None, None)]
+
+
+def test_merging_the_same_answers_again_changes_nothing(spark, odd_root):
+    from cellcast.operators.geocode import merge_answers
+
+    base = spark.read.parquet(os.path.join(odd_root, "geocode_lookup.parquet"))
+    parsed = parse_responses(spark.read.parquet(os.path.join(odd_root, "geocode_responses.parquet")))
+    once = merge_answers(base, parsed)
+    twice = merge_answers(once.select("query", "lat", "lng"), parsed)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+    assert once.select("query").distinct().count() == once.count()
