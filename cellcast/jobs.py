@@ -63,6 +63,16 @@ def _rollup(spark: SparkSession, root: str, precision: int = PRECISION) -> DataF
     return cell_day_rollup(_readings(spark, root), precision)
 
 
+def lookup_provider(spark: SparkSession, root: str) -> LookupGeocoder:
+    """The offline geocoder of a table folder."""
+    return _provider(spark, root)
+
+
+def tagged_hotels(spark: SparkSession, root: str, precision: int = PRECISION) -> DataFrame:
+    """Every hotel row repaired with the offline geocoder and tagged with its cell."""
+    return _tagged(spark, root, precision)
+
+
 def _year(year):
     return None if year in (None, "all") else int(year)
 
