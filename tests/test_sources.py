@@ -55,3 +55,14 @@ def test_filing_year_scan_prunes_other_years(spark, scratch, capsys):
     scan.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_command_line_arguments():
+    from cellcast.__main__ import parse_args
+
+    args = parse_args(
+        ["--hotels", "h", "--weather", "w", "--lookup", "l", "--output", "o", "--year", "all",
+         "--blob-account", "acct=KEY_ENV"]
+    )
+    assert (args.hotels, args.weather, args.lookup, args.output, args.year) == ("h", "w", "l", "o", "all")
+    assert args.hotels_format == "csv" and args.precision == 4 and args.blob_account == ["acct=KEY_ENV"]
