@@ -7,8 +7,9 @@ from cellcast.sources.folders import (
     read_filing_year,
     write_daily,
 )
+from cellcast.sources.shipping import ship_package
 from cellcast.sources.tables import read_table, read_weather, table_path
-from cellcast.sources.workspace import scratch_path, work_root
+from cellcast.sources.workspace import scratch_path, stage_table, work_root
 
 __all__ = [
     "DAILY_COLUMNS",
@@ -19,7 +20,9 @@ __all__ = [
     "read_table",
     "read_weather",
     "scratch_path",
+    "ship_package",
     "stage_parquet",
+    "stage_table",
     "table_path",
     "work_root",
     "write_daily",
