@@ -23,8 +23,9 @@ from cellcast.sources.workspace import scratch_path
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
-#: Counts of single words that a worker keeps before it starts afresh.
-WORDS_KEPT = 500_000
+#: Counts of single words that a worker keeps before it starts afresh, texts
+#: that it counts together, and words that it encodes together.
+WORDS_KEPT, TEXTS_TOGETHER, WORDS_TOGETHER = 300_000, 200, 5_000
 
 
 @lru_cache(maxsize=4)
@@ -58,12 +59,13 @@ def token_counts(texts: list[str], definition: str, white_space_dropped: bool) -
     for word in alone:
         known[word] = len(tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids)
     new = [word for word in new if word not in known]
-    if new:
+    for start in range(0, len(new), WORDS_TOGETHER):
+        part = new[start : start + WORDS_TOGETHER]
         mark, ident = next(iter(added.items()))
-        joined = mark.join([word.decode("utf-8") for word in new]) + mark
+        joined = mark.join([word.decode("utf-8") for word in part]) + mark
         encoded = tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
         ends = np.flatnonzero(np.array(encoded.ids) == ident)
-        known.update(zip(new, (np.diff(ends, prepend=-1) - 1).tolist()))
+        known.update(zip(part, (np.diff(ends, prepend=-1) - 1).tolist()))
     return [sum(map(known.__getitem__, words)) for words in split]
 
 
@@ -114,7 +116,7 @@ def count_tokens(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (large.slice(at, TEXTS_TOGETHER) for large in batches for at in range(0, large.num_rows, TEXTS_TOGETHER)):
             counts = token_counts(batch.column(1).to_pylist(), sent.value, white_space_dropped)
             digests = batch.column(0)
             yield pa.RecordBatch.from_arrays(
