@@ -25,7 +25,7 @@ from cellcast.sources.shipping import ship_package
 #: terms than 2,000 times the mean number of distinct terms of a document.
 BAND = (1 / 2000, 1 / 20)
 #: Shares of the band's terms in the random lexicons.
-SHARES = tuple(share for share in (1 / 4, 1 / 8, 1 / 16, 1 / 32) for _ in range(8))
+SHARES = tuple(share for share in (1 / 16, 1 / 32, 1 / 64, 1 / 128) for _ in range(8))
 
 _SALTS = mix(np.arange(1, len(SHARES) + 1, dtype=np.uint64))
 _LIMITS = np.array([int(share * 2**64) for share in SHARES], dtype=np.uint64)

@@ -27,6 +27,8 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 LONGEST, SAMPLE = 4, 4000
+#: Weight of a feature that no example had.
+UNSEEN = -0.25
 _SUSPECT = re.compile(r"(?:[^ \t-\r]*[0-9@][^ \t-\r]*[ \t-\r]*)+")
 
 
@@ -73,7 +75,7 @@ def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str
         for start in range(max(0, end - LONGEST), end):
             found = span_features(text[words[start][0] : words[end - 1][1]].rstrip(".,;:!?#$%&*"))
             for kind in KINDS:
-                score = best[start] + sum([weights.get(f"{kind} {f}", -1.0) for f in found])
+                score = best[start] + sum([weights.get(f"{kind} {f}", UNSEEN) for f in found])
                 if score > best[end]:
                     best[end], back[end] = score, (start, kind)
     spans, end = [], len(words)
@@ -86,7 +88,7 @@ def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str
     return spans[::-1]
 
 
-def fit_weights(samples: list[str], rounds: int = 5) -> dict[str, float]:
+def fit_weights(samples: list[str], rounds: int = 10) -> dict[str, float]:
     """Train the field by averaged structured updates towards the patterns' finds."""
     weights: dict[str, float] = defaultdict(float)
     total: dict[str, float] = defaultdict(float)
