@@ -1,12 +1,8 @@
 """Clusters of hotel Ids that share an address, directly or through chains.
 
-Ids and normalised addresses form a bipartite graph. Each Id starts with
-its own value as label; every round, each address takes the smallest label
-of its Ids and each Id the smallest label of its addresses. When no label
-changes, Ids with the same label form one connected component, labelled by
-its smallest Id. Both steps are map-side-combined ``min`` aggregations, so
-an address shared by very many Ids is not gathered in one task, and the
-labels are checkpointed every round so lineage stays short.
+Every Id is linked to the smallest Id of each of its addresses, one link per
+Id and address however many Ids share it, and the clusters are the connected
+components of these links.
 """
 
 from __future__ import annotations
@@ -15,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.address import address_query
+from cellcast.operators.components import connected_components
 
 
 def normalised_query() -> F.Column:
@@ -23,23 +20,15 @@ def normalised_query() -> F.Column:
     return F.trim(F.regexp_replace(F.lower(q), r"\s+", " "))
 
 
-def id_clusters(hotels: DataFrame, max_rounds: int = 100) -> DataFrame:
+def id_clusters(hotels: DataFrame) -> DataFrame:
     """One row per distinct non-NULL Id: its cluster (smallest Id) and the cluster size."""
-    with_id = hotels.where(F.col("Id").isNotNull())
-    ids = with_id.select("Id").distinct()
-    links = with_id.select("Id", normalised_query().alias("q")).where(F.col("q").isNotNull()).distinct().checkpoint()
-    labels = ids.select("Id", F.col("Id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_query = links.join(labels, "Id").groupBy("q").agg(F.min("label").alias("ql"))
-        from_queries = links.join(per_query, "q").groupBy("Id").agg(F.min("ql").alias("nl"))
-        updated = (
-            labels.join(from_queries, "Id", "left")
-            .select("Id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), "nl")
-        )
-        new_labels = updated.select("Id", "label").checkpoint()
-        done = labels.join(new_labels.withColumnRenamed("label", "new"), "Id").where(F.col("new") < F.col("label")).isEmpty()
-        labels = new_labels
-        if done:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("Id", F.col("label").alias("cluster_id"), "size")
+    with_id = hotels.where(F.col("Id").isNotNull()).select("Id", normalised_query().alias("q"))
+    addresses = with_id.where(F.col("q").isNotNull()).distinct()
+    first = addresses.groupBy("q").agg(F.min("Id").alias("first"))
+    shared = addresses.join(first, "q").select(F.col("Id").alias("a"), F.col("first").alias("b"))
+    alone = with_id.select(F.col("Id").alias("a"), F.col("Id").alias("b")).distinct()
+    labels = connected_components(shared.unionAll(alone)).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("Id"), F.col("component").alias("cluster_id"), "size"
+    )
