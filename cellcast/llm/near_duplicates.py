@@ -10,11 +10,12 @@ which at a similarity of 0.75 fails in every table once in 1,200 pairs.
 Documents with equal sets are put in one class first, so exact copies cost
 one row. Then links are found in two passes over the tables. In the first,
 each member of a group that shares a key is held against one member of it,
-a different one in each table, which settles nearly all copies at a cost
-linear in the group. In the second, only members of such groups that are
-still in different components are held against each other. A packed sketch
-of the minhashes keeps pairs that cannot be similar from being emitted.
-Every link is confirmed on the full shingle sets.
+a different one in each table, and its most promising partners are checked,
+which settles nearly all copies at a cost linear in the group. The second
+pass takes only groups whose members are still in different components. Rows
+outside a group's largest component are held against all of its rows, by the
+shingles themselves (a sample of them for long texts). A large group is dealt
+over a grid of bounded cells. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.llm.texts import mix, shingle_set
@@ -42,16 +43,24 @@ SKETCH_BITS = 5
 #: Fewest equal minhashes in two sketches for a pair to be checked. Pairs at
 #: the similarity bound have 18 on average; 1 in 20,000 has under 10.
 SKETCH_AGREES = 10
-#: Rows of one key that are held against each other at a time.
-BLOCK = 2048
+#: Partners that each document is checked with in the first pass.
+PARTNERS = 3
+#: Shingles of a document that the second pass compares: all of a set up to this size.
+SAMPLE = 1024
+#: Rows on each side of a cell of the second pass, about.
+CELL_ROWS = 1024
+#: Distinct shingles that are counted at a time within a cell.
+COLUMNS = 4096
 
 _RANDOM = np.random.default_rng(20240501)
 _FACTORS = _RANDOM.integers(1, 2**63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, COLLECTIONS * PER_COLLECTION, dtype=np.uint64)
 
 SIGNATURE_SCHEMA = "id long, n_shingles long, digest string, parts array<long>, s1 long, s2 long"
-KEY_SCHEMA = "key long, id long, s1 long, s2 long, label long"
-PAIR_SCHEMA = "a long, b long, open boolean"
+KEY_SCHEMA = "key long, id long, s1 long, s2 long"
+MEETING_SCHEMA = "key long, id long, partner long, agree int"
+SET_SCHEMA = "id long, shingles array<long>, sample binary"
+PAIR_SCHEMA = "a long, b long"
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
@@ -99,14 +108,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            sets = [shingle_set(t, SHINGLE_WORDS).view(np.int64) for t in part.column(1).to_pylist()]
+            sets = [shingle_set(t, SHINGLE_WORDS) for t in part.column(1).to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = np.concatenate(sets) if sets else np.empty(0, np.int64)
+            values = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
+            samples = [sample(s).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], names=["id", "shingles"]
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(samples, pa.binary())],
+                names=["id", "shingles", "sample"],
             )
 
 
+def sample(shingles: np.ndarray) -> np.ndarray:
+    """The least shingles of a sorted set, by their upper 32 bits."""
+    return (shingles[:SAMPLE] >> np.uint64(32)).astype(np.uint32)
+
+
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each table and class: the tables' keys are pairs of collections."""
     tables = list(combinations(range(COLLECTIONS), 2))
@@ -117,24 +133,51 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 1000)
             parts = part.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, COLLECTIONS)
             keys = mix(parts[:, first] * np.uint64(0x9E3779B97F4A7C15) + parts[:, second] + salt).view(np.int64)
-            repeat = [np.repeat(part.column(c).to_numpy(zero_copy_only=False), len(tables)) for c in (0, 2, 3, 4)]
+            repeat = [np.repeat(part.column(c).to_numpy(zero_copy_only=False), len(tables)) for c in (0, 2, 3)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), *map(pa.array, repeat)], names=["key", "id", "s1", "s2", "label"]
+                [pa.array(keys.ravel()), *map(pa.array, repeat)], names=["key", "id", "s1", "s2"]
             )
 
 
 def _agree(s1: np.ndarray, s2: np.ndarray, t1: np.ndarray, t2: np.ndarray) -> np.ndarray:
-    """Whether enough minhashes of two sketches are equal."""
-    equal = np.zeros(np.broadcast_shapes(s1.shape, t1.shape), dtype=np.int8)
+    """How many minhashes of two sketches are equal."""
+    equal = np.zeros(len(s1), dtype=np.int32)
     mask = np.int64(2**SKETCH_BITS - 1)
     for x in (s1 ^ t1, s2 ^ t2):
         for shift in range(0, SKETCH_BITS * COLLECTIONS * PER_COLLECTION // 2, SKETCH_BITS):
             equal += ((x >> np.int64(shift)) & mask) == 0
-    return equal >= SKETCH_AGREES
+    return equal
+
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of keys that two or more documents share, each with the first row of its key.
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Sorted rows in pieces that never split a key."""
+    Only that first row is carried from batch to batch. It appears once for
+    each batch that its key reaches into.
+    """
+    first: list[np.ndarray] | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if first is not None:
+            now = [np.concatenate(pair) for pair in zip(first, now)]
+        key, ident, s1, s2 = now
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(np.concatenate([starts, [len(key)]]))
+        lead = np.repeat(starts, sizes)
+        met = np.flatnonzero(np.repeat(sizes, sizes) > 1)
+        lead = lead[met]
+        agree = _agree(s1[met], s2[met], s1[lead], s2[lead])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[met]), pa.array(ident[met]), pa.array(ident[lead]), pa.array(agree)],
+            names=["key", "id", "partner", "agree"],
+        )
+        first = [c[starts[-1] : starts[-1] + 1] for c in now]
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The rows of one cell after the other, from batches sorted by cell."""
     held: list[np.ndarray] | None = None
     for batch in batches:
         now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -142,58 +185,75 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             now = [np.concatenate(pair) for pair in zip(held, now)]
         if not len(now[0]):
             continue
-        cut = np.searchsorted(now[0], now[0][-1], side="left")
-        if cut:
-            yield [c[:cut] for c in now]
-        held = [c[cut:] for c in now]
+        starts = np.concatenate([[0], np.flatnonzero(now[0][1:] != now[0][:-1]) + 1])
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield [c[start:end] for c in now]
+        held = [c[starts[-1] :] for c in now]
     if held is not None and len(held[0]):
         yield held
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(is_open)], names=["a", "b", "open"]
-    )
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each set on the right."""
+    one, two = np.concatenate(left), np.concatenate(right)
+    known = np.intersect1d(one, two)
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
+    sides = []
+    for values, sets in ((one, left), (two, right)):
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(known, values)
+        hit = np.flatnonzero(at < len(known))
+        hit = hit[known[at[hit]] == values[hit]]
+        order = hit[np.argsort(at[hit], kind="stable")]
+        sides.append((row[order], at[order]))
+    for start in range(0, len(known), COLUMNS):
+        width = min(COLUMNS, len(known) - start)
+        tables = []
+        for (row, at), sets in zip(sides, (left, right)):
+            low, high = np.searchsorted(at, [start, start + width])
+            table = np.zeros((len(sets), width), dtype=np.float32)
+            table[row[low:high], at[low:high] - start] = 1
+            tables.append(table)
+        counts += tables[0] @ tables[1].T
+    return counts
+
+
+def least_shared(sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Fewest sampled shingles that two sets of these sizes share if they are similar enough.
+
+    Exact where both samples are whole sets, else five standard deviations
+    below the number expected.
+    """
+    both, larger = sizes + others, np.maximum(sizes, others)
+    needed = SIMILARITY_PERCENT * both / (100 + SIMILARITY_PERCENT)
+    share = np.minimum(needed / larger, 1.0)
+    expected = share * SAMPLE
+    return np.where(larger <= SAMPLE, needed - 0.01, expected - 5 * np.sqrt(expected * (1 - share) + 1))
 
 
-def _against_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold each row against the first of its key; mark rows of keys with three or more."""
-    for key, ident, s1, s2, _ in _groups(batches):
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        sizes = np.diff(np.concatenate([starts, [len(key)]]))
-        first = np.repeat(starts, sizes)
-        more = np.repeat(sizes, sizes) > 2
-        rest = np.flatnonzero(first != np.arange(len(key)))
-        lead = first[rest]
-        similar = rest[_agree(s1[rest], s2[rest], s1[lead], s2[lead])]
-        marked = np.unique(ident[more])
-        yield _pairs(ident[similar], ident[first[similar]], np.zeros(len(similar), bool))
-        yield _pairs(marked, marked, np.ones(len(marked), bool))
-
-
-def _against_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold rows of one key against each other where their labels differ."""
-    for key, ident, s1, s2, label in _groups(batches):
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        ends = np.concatenate([starts[1:], [len(key)]])
-        for start, end in zip(starts, ends):
-            if (label[start:end] == label[start]).all():
-                continue
-            for i in range(start, end, BLOCK):
-                for j in range(i, end, BLOCK):
-                    one, two = slice(i, min(i + BLOCK, end)), slice(j, min(j + BLOCK, end))
-                    apart = label[one][:, None] != label[two][None, :]
-                    x, y = np.nonzero(np.triu(apart) if i == j else apart)
-                    x, y = x + i, y + j
-                    similar = _agree(s1[x], s2[x], s1[y], s2[y])
-                    if similar.any():
-                        yield _pairs(ident[x[similar]], ident[y[similar]], np.zeros(int(similar.sum()), bool))
-
-
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the visiting and the resident rows of each cell whose labels differ.
+
+    Of links found on whole sets, one is enough for each visitor and label.
+    """
+    for _, ident, label, visits, size, packed in _cells(batches):
+        guests, hosts = np.flatnonzero(visits), np.flatnonzero(~visits.astype(bool))
+        if not len(guests) or not len(hosts):
+            continue
+        sets = [np.frombuffer(p, dtype=np.uint32) for p in packed]
+        shared = shared_counts([sets[i] for i in guests], [sets[i] for i in hosts])
+        enough = shared >= least_shared(size[guests][:, None], size[hosts][None, :])
+        x, y = np.nonzero(enough & (label[guests][:, None] != label[hosts][None, :]))
+        x, y = guests[x], hosts[y]
+        whole = np.maximum(size[x], size[y]) <= SAMPLE
+        _, once = np.unique(np.stack([x[whole], label[y[whole]]]), axis=1, return_index=True)
+        kept = np.concatenate([np.flatnonzero(whole)[once], np.flatnonzero(~whole)])
+        a, b = ident[x[kept]], ident[y[kept]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage_table(texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     shared = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -203,13 +263,47 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(classes: DataFrame, compare) -> DataFrame:
-    """Run one comparison over the tables of ``classes`` (id, parts, s1, s2, label)."""
-    keys = classes.select("id", "parts", "s1", "s2", "label").mapInArrow(_keys, KEY_SCHEMA)
-    # The order within a key differs from table to table, and so does its first row.
-    ordered = keys.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "id"))
-    found = ordered.mapInArrow(compare, PAIR_SCHEMA)
-    return found.groupBy("a", "b").agg(F.max("open").alias("open"))
+def _promising(meetings: DataFrame) -> DataFrame:
+    """Each document with the few partners whose sketches are most like its own."""
+    met = meetings.where((F.col("id") != F.col("partner")) & (F.col("agree") >= SKETCH_AGREES))
+    # At most one partner for each table, so the lists are short.
+    best = met.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("agree", "partner")), False).alias("met"))
+    partner = best.select("id", F.explode(F.slice("met", 1, PARTNERS)).alias("p")).select("id", "p.partner")
+    return partner.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+
+
+def _unsettled(meetings: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of keys with several labels, dealt over cells of bounded size.
+
+    A key's residents are all its rows and its visitors those outside its
+    most frequent label. Both are cut into parts, and each part of the one
+    meets each part of the other in a cell of its own.
+    """
+    named = (
+        meetings.select("key", "id").join(labels.withColumnRenamed("node", "id"), "id", "left")
+        .select("key", "id", F.coalesce("component", "id").alias("label"))
+    )
+    sizes = (
+        named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("label", F.struct("n", "label")).alias("main"))
+        .where("n > most")
+        .select("key", "main", F.ceil(F.col("n") / CELL_ROWS).alias("across"), F.ceil((F.col("n") - F.col("most")) / CELL_ROWS).alias("down"))
+    )
+    open_rows = named.join(sizes, "key")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(of))
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    residents = open_rows.select("key", "id", "label", F.lit(False).alias("visits"), part("across").alias("x"), every("down").alias("y"))
+    visitors = open_rows.where("label <> main").select(
+        "key", "id", "label", F.lit(True).alias("visits"), every("across").alias("x"), part("down").alias("y")
+    )
+    return residents.unionAll(visitors).join(sets.select("id", F.size("shingles").alias("size"), "sample"), "id").select(
+        F.xxhash64("key", "x", "y").alias("cell"), "id", "label", "visits", "size", "sample"
+    )
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,25 +323,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
     first = usable.groupBy("digest").agg(F.min("id").alias("class_id"))
     member = usable.select("id", "digest").join(first, "digest").select("id", "class_id").distinct()
-    classes = (
-        usable.join(first, (usable["digest"] == first["digest"]) & (F.col("id") == F.col("class_id")), "left_semi")
-        .dropDuplicates(["id"])
-        .withColumn("label", F.col("id"))
-    )
+    classes = usable.join(
+        first, (usable["digest"] == first["digest"]) & (F.col("id") == F.col("class_id")), "left_semi"
+    ).dropDuplicates(["id"])
 
-    found = stage_table(_candidates(classes, _against_first), "near-pairs")
-    links = stage_table(_confirm(found.where("a <> b").select("a", "b"), texts), "near-links")
-    labels = connected_components(links).checkpoint()
+    keys = classes.select("id", "parts", "s1", "s2").mapInArrow(_keys, KEY_SCHEMA)
+    # The order within a key differs from table to table, and so does its first row.
+    ordered = keys.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "id"))
+    meetings = stage_table(ordered.mapInArrow(_meet, MEETING_SCHEMA), "near-meetings")
+    needed = meetings.select("id").distinct()
+    sets = stage_table(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, SET_SCHEMA), "shingles")
 
-    unsettled = (
-        classes.drop("label")
-        .join(found.where("open").select(F.col("a").alias("id")).distinct(), "id", "left_semi")
-        .join(labels.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("label", F.coalesce("component", "id"))
-    )
-    others = stage_table(_candidates(unsettled, _against_others).select("a", "b").join(found, ["a", "b"], "left_anti"), "near-others")
+    links = stage_table(_confirm(_promising(meetings), sets), "near-links")
+    labels = connected_components(links).checkpoint()
+    cells = _unsettled(meetings, labels, sets).repartition("cell").sortWithinPartitions("cell")
+    others = stage_table(cells.mapInArrow(_compare, PAIR_SCHEMA).distinct(), "near-others")
     if not others.isEmpty():
-        labels = connected_components(links.unionAll(_confirm(others, texts)))
+        labels = connected_components(links.unionAll(_confirm(others, sets)))
 
     reached = (
         member.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -108,6 +108,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(df.unionAll(df)).count() == len(set(group))
 
 
+def test_near_duplicates_in_a_large_group_dealt_over_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_ROWS", 5)
+    monkeypatch.setattr(near_duplicates, "PARTNERS", 1)
+    base, choose = prose(50, 200).split(), random.Random(50)
+    texts = []
+    for i in range(80):
+        words = list(base)
+        for at in choose.sample(range(200), 2 + i % 7):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [set(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    group = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            if 100 * len(one & two) >= 75 * len(one | two) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(texts)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 20 + i % 30), ["a", "a", "a", "b", None][i % 5]) for i in range(1500)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
