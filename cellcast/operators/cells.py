@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.coordinates import valid_point
 from cellcast.functions.dates import is_calendar_date
-from cellcast.functions.geohash import cell_box, cell_index, geohash_from_index
+from cellcast.functions.geohash import cell_index, geohash_from_index
 from cellcast.functions.means import mean_of, mean_parts
 from cellcast.operators.joins import join_dimension
 
@@ -88,9 +88,3 @@ def join_by_cell(
     """
     places = places.where(F.col(cell).isNotNull())
     return join_dimension(cell_rows, places, cell, how, **kwargs)
-
-
-def cells_per_precision(cells: DataFrame, cell: str, precision: int) -> DataFrame:
-    """Add the bounding box and centre of each cell."""
-    box = cell_box(F.col(cell), precision)
-    return cells.withColumns(box)

@@ -1,9 +1,11 @@
 """Structured Streaming versions of the rollup, deduplication, quarantine and enrichment."""
 
 from cellcast.streaming.readings import (
+    current_cell_days,
+    read_cell_day_log,
     READING_SCHEMA,
-    latest_cell_days,
     read_reading_stream,
+    read_written,
     start_cell_day_means,
     start_dedup,
     start_enrich,
@@ -11,9 +13,11 @@ from cellcast.streaming.readings import (
 )
 
 __all__ = [
+    "current_cell_days",
+    "read_cell_day_log",
     "READING_SCHEMA",
-    "latest_cell_days",
     "read_reading_stream",
+    "read_written",
     "start_cell_day_means",
     "start_dedup",
     "start_enrich",

@@ -144,3 +144,23 @@ def test_address_query_skips_nulls_and_keeps_text(spark):
     df = spark.createDataFrame(rows, "a string, c string, n string")
     got = [r[0] for r in df.select(address_query("a", "c", "n")).collect()]
     assert got == ["1 Main St, Town, Land", "1 Main St, Land", None, "  A  , , b"]
+
+
+def test_means_are_exact_for_large_sums_and_many_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from cellcast.functions.means import mean_of, mean_parts
+
+    def mean(df):
+        return df.agg(*mean_parts("v", "v")).select(mean_of("v")).first()[0]
+
+    assert mean(spark.range(10_000_000).select(F.lit(999_999.0).alias("v"))) == 999_999.0
+    assert mean(spark.range(1000).select(F.lit(-2.5e12).alias("v"))) == -2.5e12
+    huge = mean(spark.range(1000).select(F.lit(-2.5e200).alias("v")))
+    assert abs(huge / -2.5e200 - 1) < 1e-12
+    values = spark.range(20_000).select((F.xxhash64("id") % 10**12 / F.lit(1e10)).alias("v"))
+    assert len({mean(values.repartition(n)) for n in (1, 3, 7, 16)}) == 1
+    odd = [([None, 1.0, 2.0], 1.5), ([None], None), ([float("inf"), 1.0], float("inf")), ([-float("inf")], -float("inf"))]
+    for rows, want in odd:
+        assert mean(spark.createDataFrame([(v,) for v in rows], "v double")) == want
+    assert str(mean(spark.createDataFrame([(float("nan"),), (1.0,)], "v double"))) == "nan"
