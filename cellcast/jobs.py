@@ -25,7 +25,7 @@ from cellcast.operators import (
     temperature,
     weather,
 )
-from cellcast.operators.cells import cell_day_rollup, join_by_cell, with_geohash
+from cellcast.operators.cells import cell_day_rollup, join_by_cell, usable_readings, with_geohash
 from cellcast.operators.geocode import LookupGeocoder
 from cellcast.operators.joins import spread_narrow
 from cellcast.plans import enrichment as enrich_plan
@@ -303,7 +303,7 @@ def hotel_daily_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def hotels_without_weather(spark: SparkSession, root: str) -> DataFrame:
     """Repaired hotels whose cell never has a usable reading."""
-    return temperature.hotels_without_weather(_tagged(spark, root), _rollup(spark, root))
+    return temperature.hotels_without_weather(_tagged(spark, root), usable_readings(_readings(spark, root), PRECISION))
 
 
 def geohash_cell_bounds(spark: SparkSession, root: str) -> DataFrame:

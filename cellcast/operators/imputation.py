@@ -23,10 +23,13 @@ from cellcast.functions.dates import is_calendar_date
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("avg_tmpr_f", "_lat", "_lng", "_no_point", "_season_sin", "_season_cos")
+#: Readings beyond this many °F, infinite ones included, count as this many.
+MOST_F = 1000.0
 
+FEATURES = ("_f", "_lat", "_lng", "_no_point", "_season_sin", "_season_cos")
 
-def _finite(c: str) -> F.Column:
+
+def _known(c: str) -> F.Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
@@ -36,6 +39,7 @@ def _features(readings: DataFrame) -> DataFrame:
     angle = day * F.lit(2 * math.pi / 365.25)
     return readings.withColumns(
         {
+            "_f": F.greatest(F.lit(-MOST_F), F.least(F.lit(MOST_F), F.col("avg_tmpr_f"))),
             "_lat": F.when(point, F.col("lat")).otherwise(F.lit(0.0)),
             "_lng": F.when(point, F.col("lng")).otherwise(F.lit(0.0)),
             "_no_point": F.when(point, F.lit(0.0)).otherwise(F.lit(1.0)),
@@ -47,9 +51,9 @@ def _features(readings: DataFrame) -> DataFrame:
 
 def impute_c(readings: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[DataFrame, float]:
     """Predictions of °C for readings with a valid date and °F, and the held-out mean absolute error."""
-    usable = _features(readings.where(is_calendar_date("wthr_date") & _finite("avg_tmpr_f")))
+    usable = _features(readings.where(is_calendar_date("wthr_date") & _known("avg_tmpr_f")))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_x")
-    labelled = assembler.transform(usable.where(_finite("avg_tmpr_c")))
+    labelled = assembler.transform(usable.where(_known("avg_tmpr_c") & (F.abs("avg_tmpr_c") < float("inf"))))
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = LinearRegression(featuresCol="_x", labelCol="avg_tmpr_c", predictionCol="pred_c").fit(train)
     mae = RegressionEvaluator(labelCol="avg_tmpr_c", predictionCol="pred_c", metricName="mae").evaluate(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.coordinates import haversine_km, valid_point
-from cellcast.operators.joins import join_dimension
+from cellcast.sources.workspace import stage_table
 
 SMALLEST_CUBE = 1.0 / 4096.0
 # A cube side of 4 covers the whole [-1, 1]^3 box from any cell, so this is the last level.
@@ -75,19 +75,14 @@ def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude",
     Returns the place coordinates, the chosen ``lat``/``lng`` and
     ``distance_km``; ties go to the smallest (lat, lng).
     """
-    spark = places.sparkSession
     open_places = (
         places.where(valid_point(lat, lng))
         .select(F.col(lat).alias("_plat"), F.col(lng).alias("_plng"))
         .distinct()
         .select("_plat", "_plng", *_unit(F.col("_plat"), F.col("_plng"), "_p"))
     )
-    pts = (
-        points.where(valid_point("lat", "lng"))
-        .select("lat", "lng")
-        .distinct()
-        .select("lat", "lng", *_unit(F.col("lat"), F.col("lng"), "_q"))
-    )
+    distinct = points.where(valid_point("lat", "lng")).select("lat", "lng").distinct()
+    pts = stage_table(distinct.select("lat", "lng", *_unit(F.col("lat"), F.col("lng"), "_q")), "reading-points")
     found = []
     side = starting_side(pts.count())
     while True:
@@ -131,11 +126,6 @@ def hotel_nearest_points(repaired: DataFrame, readings: DataFrame) -> DataFrame:
     hotels = repaired.where(valid_point("Latitude", "Longitude")).select("Id", "Latitude", "Longitude")
     answers = nearest_points(hotels, readings.select("lat", "lng"))
     keyed = answers.withColumnRenamed("_plat", "Latitude").withColumnRenamed("_plng", "Longitude")
-    joined = join_dimension(
-        hotels.withColumn("_k", F.concat_ws(",", F.col("Latitude").cast("string"), F.col("Longitude").cast("string"))),
-        keyed.withColumn("_k", F.concat_ws(",", F.col("Latitude").cast("string"), F.col("Longitude").cast("string")))
-        .drop("Latitude", "Longitude"),
-        "_k",
-        "inner",
-    )
-    return joined.select("Id", "Latitude", "Longitude", "lat", "lng", "distance_km")
+    # Joined as numbers, -0.0 equals 0.0.
+    joined = hotels.join(keyed, ["Latitude", "Longitude"])
+    return joined.select("Id", hotels["Latitude"], hotels["Longitude"], "lat", "lng", "distance_km")

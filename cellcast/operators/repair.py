@@ -21,11 +21,6 @@ from cellcast.operators.hotels import (
 )
 
 
-def flatten_point(df: DataFrame, key: str, point: str, lat: str = "lat", lng: str = "lng") -> DataFrame:
-    """The key and the two fields of a (lat, lng) struct column as flat columns."""
-    return df.select(key, F.col(f"{point}.lat").alias(lat), F.col(f"{point}.lng").alias(lng))
-
-
 def attach_patches(df: DataFrame, patches: DataFrame, key: str) -> DataFrame:
     """Attach correction rows by key, keeping every original row.
 
@@ -44,13 +39,6 @@ def fill_from(df: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
     return filled.drop(*fallbacks.values())
 
 
-def geocode_incomplete(hotels: DataFrame, provider) -> DataFrame:
-    """Provider answers for each distinct query of incomplete rows."""
-    parsed = with_address_query(coerce_coordinates(hotels))
-    queries = parsed.where(is_incomplete() & F.col("query").isNotNull()).select("query").distinct()
-    return provider.resolve(queries)
-
-
 def repair_with_sources(hotels: DataFrame, provider, answers: DataFrame | None = None) -> DataFrame:
     """Repaired rows plus ``query``, the parsed axes ``_own_lat``/``_own_lng`` and provider status."""
     parsed = with_address_query(coerce_coordinates(hotels))

@@ -129,8 +129,8 @@ def monthly_cell_mean(readings: DataFrame, precision: int = 4) -> DataFrame:
 def resend_changes(original: DataFrame, resend: DataFrame, precision: int = 4) -> DataFrame:
     """Compare the cell-day means of a re-delivery with the original for its dates."""
     new = cell_day_rollup(resend, precision)
-    dates = new.select("wthr_date").distinct()
-    old = cell_day_rollup(original, precision).join(dates, "wthr_date", "left_semi")
+    dates = usable_readings(resend, precision).select("wthr_date").distinct()
+    old = cell_day_rollup(original.join(dates, "wthr_date", "left_semi"), precision)
     o = old.select("wthr_date", "geohash", F.col("avg_tmpr_f").alias("old_f"), F.col("avg_tmpr_c").alias("old_c"),
                    F.lit(True).alias("_old"))
     n = new.select("wthr_date", "geohash", F.col("avg_tmpr_f").alias("new_f"), F.col("avg_tmpr_c").alias("new_c"),

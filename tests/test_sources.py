@@ -8,6 +8,7 @@ import pytest
 
 from cellcast.sources.cloud import blob_key_setting, blob_settings, blob_url
 from cellcast.sources.csv_stage import read_hotels_csv, stage_parquet
+from cellcast.sources.tables import read_weather
 from cellcast.sources.folders import read_filing_year
 
 
@@ -42,6 +43,21 @@ def test_csv_keeps_text_exactly_and_restaging_replaces(spark, scratch):
     assert len(rows) == 2
 
 
+def test_csv_columns_are_matched_by_name_and_further_ones_kept(spark, scratch):
+    with open(os.path.join(scratch, "hotels.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Longitude,Latitude,Country,City,Address,Name,Id,Label\n19.5,47.5,C,T,A,N,12,x y\n")
+    row = read_hotels_csv(spark, os.path.join(scratch, "hotels.csv")).first()
+    assert row.asDict() == {
+        "Id": 12, "Name": "N", "Address": "A", "City": "T", "Country": "C", "Latitude": "47.5", "Longitude": "19.5", "Label": "x y",
+    }
+
+
+def test_weather_coordinates_as_text_are_parsed(spark, scratch):
+    path = os.path.join(scratch, "weather")
+    spark.createDataFrame([("NA", "10.5", 2016), ("47.25", "1", 2017)], "lat string, lng string, year int").write.parquet(path)
+    assert {tuple(r) for r in read_weather(spark, path).collect()} == {(None, 10.5, 2016), (47.25, 1.0, 2017)}
+
+
 def test_filing_year_scan_prunes_other_years(spark, scratch, capsys):
     tree = os.path.join(scratch, "tree")
     rows = [("2016-12-30", 1.0, 1.0, 1.0, 1.0, 2016, 12, 30), ("2016-12-30", 1.0, 1.0, 1.0, 1.0, 2017, 1, 2)]
