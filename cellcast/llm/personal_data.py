@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from cellcast.sources.shipping import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
+#: The first group, where there is one, is set in real finds only. Runs that start like a find are passed
+#: over whole, so that a very long word costs no more than its length.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++((\.[0-9]+)(\.[0-9]+)(\.[0-9]+))?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "phone": re.compile(r"\+([0-9][\x20().0-9-]+[0-9])"),
 }
 LONGEST, SAMPLE = 4, 4000
 #: Weight of a feature that no example had.
 UNSEEN = -0.25
-_SUSPECT = re.compile(r"(?:[^ \t-\r]*[0-9@][^ \t-\r]*[ \t-\r]*)+")
+_SUSPECT = re.compile(r"(?<![^ \t-\r])(?:[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+[ \t-\r]*+)++")
 
 
 def luhn(digits: str) -> bool:
@@ -41,7 +43,7 @@ def luhn(digits: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
@@ -53,7 +55,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     for kind, pattern in PATTERNS.items():
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        spans += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if _valid(kind, m[0])]
+        spans += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if m[1] and _valid(kind, m[0])]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
