@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellcast.operators.cells import cell_day_rollup, join_by_cell
 from cellcast.operators.geocode import LookupGeocoder, parse_responses
 from cellcast.operators.http_geocoder import HttpGeocoder
-from cellcast.operators.joins import join_dimension, salted_join
+from cellcast.operators.joins import broadcast_limit, deal, join_dimension, salted_join
 from cellcast.operators.repair import repair_coordinates
 from cellcast.plans.enrichment import ENRICHED_COLUMNS, enrich, tag_hotels
 from cellcast.sources.folders import read_daily, write_daily
@@ -115,6 +115,25 @@ def test_salted_join_equals_plain_join(spark):
         assert broadcast == plain
 
 
+def test_hot_keys_are_dealt_over_parts_on_both_sides(spark):
+    rows = spark.range(1000).select(F.lit(1).alias("k"), "id")
+    hot = spark.createDataFrame([(1, 10, 5)], "k int, across int, down int")
+    dealt = deal(rows, hot, "k", "across", "down").groupBy("across_part", "down_part").count().collect()
+    assert len(dealt) == 50 and max(r["count"] for r in dealt) < 200
+    assert sum(r["count"] for r in dealt if r["down_part"] == 0) == 1000
+
+
+def test_broadcast_limit_is_the_session_threshold(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        for setting, limit in (("1m", 1 << 20), ("0", -1), ("-1", -1)):
+            spark.conf.set(name, setting)
+            assert broadcast_limit(spark.range(1)) == limit
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_join_by_cell_matches_plain_join_when_broadcast_is_off(spark):
     w = spark.createDataFrame([("2016-09-01", 0.1, 0.1, 1.0, 1.0)] * 3, READINGS).withColumn("geohash", F.lit("s000"))
     places = spark.createDataFrame([("s000", i) for i in range(10)] + [(None, 11)], "geohash string, Id int")
