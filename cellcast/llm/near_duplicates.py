@@ -321,7 +321,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stage_table(texts.mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
     usable = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-    first = usable.groupBy("digest").agg(F.min("id").alias("class_id"))
+    # Written, so that the join with it has plain shuffles on both sides and Spark can split a large group of copies.
+    first = stage_table(usable.groupBy("digest").agg(F.min("id").alias("class_id")), "set-classes")
     member = usable.select("id", "digest").join(first, "digest").select("id", "class_id").distinct()
     classes = usable.join(
         first, (usable["digest"] == first["digest"]) & (F.col("id") == F.col("class_id")), "left_semi"
