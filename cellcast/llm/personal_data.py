@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and a semi-Markov random field.
 
 Mail and IP addresses, card and phone numbers in their usual forms are found
-by patterns. A semi-Markov conditional random field adds unusual forms: it
-scores whole candidate spans of up to four words by their shape, and a
+by patterns. A semi-Markov conditional random field adds unusual forms between
+them: it scores whole candidate spans of up to four words by their shape, and a
 dynamic programme picks the boundaries and kinds that score best together.
 Its weights are learned from the patterns' own finds in a bounded sample.
 """
@@ -113,17 +113,33 @@ def suspects(text: str) -> Iterator[tuple[int, str]]:
         yield m.start(), m[0]
 
 
+def gaps(text: str, base: list[tuple[int, int, str]]) -> Iterator[tuple[int, str]]:
+    """What the spans in ``base``, sorted by start, leave of each suspect stretch, with its start."""
+    at = reached = 0
+    for offset, part in suspects(text):
+        stop = offset + len(part)
+        while at < len(base) and base[at][0] < stop:
+            start = max(offset, reached)
+            if base[at][0] > start:
+                yield start, text[start : base[at][0]]
+            reached = max(reached, base[at][1])
+            # Marks that only separate a find from the next word belong to neither.
+            while reached < stop and text[reached] in ",;:|/":
+                reached += 1
+            at += 1
+        if max(offset, reached) < stop:
+            yield max(offset, reached), text[max(offset, reached) : stop]
+
+
 def all_spans(text: str, weights: dict[str, float]) -> tuple[list, list]:
     """The patterns' spans, and those with the field's further ones."""
     if not re.search("[0-9@]", text):
         return [], []
     base = pattern_spans(text)
     more = []
-    for offset, part in suspects(text):
+    for offset, part in gaps(text, base):
         if sum(c.isdigit() for c in part) < 7 and "@" not in part:
             continue
-        if any(start < offset + len(part) and end > offset for start, end, _ in base):
-            continue
         more += [(offset + start, offset + end, kind) for start, end, kind in best_spans(part, weights)]
     return base, sorted(base + more, key=lambda span: (span[0], KINDS.index(span[2])))
 

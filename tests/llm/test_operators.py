@@ -192,6 +192,19 @@ def test_personal_data_keeps_pattern_finds_and_adds_unusual_forms(spark):
     assert rows[61]["redacted"] == "nothing here" and rows[62]["redacted"] is None
 
 
+def test_personal_data_of_unusual_form_is_found_beside_pattern_finds():
+    # All addresses and numbers here are made up for the test.
+    known = [f"+1 ({200 + i}) 555-{1000 + i}" for i in range(60)] + [f"a.b{i}@mail.example.com" for i in range(60)]
+    weights = personal_data.fit_weights(known)
+    for between in (" ", "\n", ", ", ","):
+        text = between.join(["a.b@mail.example.com", "(499) 555-6503", "10.0.0.7", "(499) 555-6504", "+1 (201) 555-1001"])
+        base, spans = personal_data.all_spans(text, weights)
+        assert [kind for _, _, kind in base] == ["email", "ip", "phone"]
+        assert [text[start:end] for start, end, kind in spans if kind == "phone"] == [
+            "(499) 555-6503", "(499) 555-6504", "+1 (201) 555-1001"
+        ]
+
+
 def test_empty_tables(spark, word_bpe):
     none = spark.createDataFrame([], "doc_id long, text string, source string, html string")
     for result in (
