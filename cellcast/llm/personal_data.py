@@ -2,9 +2,10 @@
 
 Mail and IP addresses, card and phone numbers in their usual forms are found
 by patterns. A semi-Markov conditional random field adds unusual forms between
-them: it scores whole candidate spans of up to four words by their shape, and a
+them: it scores whole candidate spans of one or more words by their shape, and a
 dynamic programme picks the boundaries and kinds that score best together.
-Its weights are learned from the patterns' own finds in a bounded sample.
+Its weights are learned from the patterns' own finds in a bounded sample, and
+from phone numbers as they are written inside their countries.
 """
 
 from __future__ import annotations
@@ -28,7 +29,20 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+([0-9][\x20().0-9-]+[0-9])"),
 }
-LONGEST, SAMPLE = 4, 4000
+#: Invented phone numbers in the usual national forms, which no pattern finds for want of a plus sign.
+NATIONAL_PHONES = (
+    "06 12 34 56 78", "06.12.34.56.78", "06-12-34-56-78", "(499) 555-0123", "499-555-0123", "020 7946 0123", "07700 900123",
+    "030 12345678", "0171 1234567", "06 1234 5678", "(11) 91234-5678", "090-1234-5678",
+)
+#: Invented rows of a table, which hold as many digits but no personal data.
+NUMBER_ROWS = (
+    "12 34 56 78 90 11 22 33", "2019 2020 2021 2022 2023", "1200 1300 1450 1500 1600", "100 200 300 400 500 600 700",
+    "1 9 8 4 2 0 0 3 7 5 6", "12345 23456 34567 45678", "0 12 0 34 56 0 78 90 10", "10 250 1100 35 4200 15",
+    "2019 2020 2021 2022", "12.5 13.6 14.7 11.2 10.9", "2,301 4,512 3,201 1,204", "200 300 400 500", "12 34 56 78 90 11 22",
+)
+#: Digits and at signs in a span of several words; a card number has up to 19.
+MOST_MARKS = 20
+SAMPLE = 4000
 #: Weight of a feature that no example had.
 UNSEEN = -0.25
 _SUSPECT = re.compile(r"(?<![^ \t-\r])(?:[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+[ \t-\r]*+)++")
@@ -63,18 +77,29 @@ def span_features(span: str) -> list[str]:
     """What a whole span looks like."""
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W0-9_]+", "a", span))
     digits = sum(c.isdigit() for c in span)
-    groups = "-".join(str(len(g)) for g in re.findall("[0-9]+", span)[-3:])
-    return [f"digits={digits}", f"letters={'a' in shape}", f"at={'@' in span}", f"ends={shape[-4:]}", f"groups={groups}", "bias"]
+    sizes = [str(len(g)) for g in re.findall("[0-9]+", span)]
+    first = span[:1] if span[:1] in ("0", "+", "(") else ""
+    return [
+        f"digits={digits}", f"letters={'a' in shape}", f"at={'@' in span}", f"ends={shape[-4:]}",
+        f"groups={'-'.join(sizes[-3:])}", f"form={first}{'-'.join(sizes[:MOST_MARKS])}", "bias",
+    ]
 
 
 def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str]]:
     """The boundaries and kinds with the highest total score; words outside spans score 0."""
     words = [(m.start(), m.end()) for m in re.finditer(r"[^ \t-\r]+", text)]
+    # Every suspect word holds a digit or an at sign, so these bound the words of a span.
+    marks = [max(1, sum(c.isdigit() or c == "@" for c in text[start:end])) for start, end in words]
+    first = held = 0
     best: list[float] = [0.0] * (len(words) + 1)
     back: list[tuple[int, str | None]] = [(0, None)] * (len(words) + 1)
     for end in range(1, len(words) + 1):
         best[end], back[end] = best[end - 1], (end - 1, None)
-        for start in range(max(0, end - LONGEST), end):
+        held += marks[end - 1]
+        while held > MOST_MARKS and first < end - 1:
+            held -= marks[first]
+            first += 1
+        for start in range(first, end):
             found = span_features(text[words[start][0] : words[end - 1][1]].rstrip(".,;:!?#$%&*"))
             for kind in KINDS:
                 score = best[start] + sum([weights.get(f"{kind} {f}", UNSEEN) for f in found])
@@ -91,15 +116,23 @@ def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str
 
 
 def fit_weights(samples: list[str], rounds: int = 10) -> dict[str, float]:
-    """Train the field by averaged structured updates towards the patterns' finds."""
+    """Train the field by averaged structured updates towards the patterns' finds and the invented examples."""
+    # A card number with a wrong check sum may be a slip of the pen, so nothing is learned from it.
+    examples = []
+    for text in samples:
+        cards = [m for m in PATTERNS["card"].finditer(text) if 14 <= sum(c.isdigit() for c in m[0]) <= 19]
+        examples.append((text, set(pattern_spans(text)), {(m.start(), m.end(), "card") for m in cards}))
+    # The invented examples are few and come several times, so that their weights settle too.
+    examples += 5 * [(text, {(0, len(text), "phone")}, set()) for text in NATIONAL_PHONES]
+    examples += 5 * [(text, set(), set()) for text in NUMBER_ROWS]
     weights: dict[str, float] = defaultdict(float)
     total: dict[str, float] = defaultdict(float)
     step = 0
     for _ in range(rounds):
-        for text in samples:
+        for text, wanted, unsure in examples:
             step += 1
-            wanted, got = set(pattern_spans(text)), set(best_spans(text, weights))
-            for spans, change in ((wanted - got, 1.0), (got - wanted, -1.0)):
+            got = set(best_spans(text, weights))
+            for spans, change in ((wanted - got, 1.0), (got - wanted - unsure, -1.0)):
                 for start, end, kind in spans:
                     for f in span_features(text[start:end]):
                         weights[f"{kind} {f}"] += change

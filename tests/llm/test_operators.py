@@ -205,6 +205,18 @@ def test_personal_data_of_unusual_form_is_found_beside_pattern_finds():
         ]
 
 
+def test_phone_numbers_in_many_groups_are_found_whole():
+    # All addresses and numbers here are made up for the test.
+    known = [f"+1 ({200 + i}) 555-{1000 + i}" for i in range(60)] + [f"a.b{i}@mail.example.com" for i in range(60)]
+    weights = personal_data.fit_weights(known + [f"{1900 + i} 12 {i}" for i in range(60)])
+    for number in ("06 12 34 56 78", "01 98 76 54 32"):
+        for text in (number, f"ou {number}, merci", f"a.b@mail.example.com {number}"):
+            spans = personal_data.all_spans(text, weights)[1]
+            assert [text[start:end] for start, end, kind in spans if kind == "phone"] == [number]
+    for row in ("2011 2012 2013 2014", "21 43 65 87 19 20 32", "150 250 350 450\n550 650 750 850"):
+        assert personal_data.all_spans(row, weights) == ([], [])
+
+
 def test_empty_tables(spark, word_bpe):
     none = spark.createDataFrame([], "doc_id long, text string, source string, html string")
     for result in (
