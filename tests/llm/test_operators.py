@@ -150,6 +150,25 @@ def test_licenses_are_found_and_prose_is_not(spark):
     assert by_id(license_scan.scan_licenses(df), "licenses") == {0: (["Apache-2.0"],), 1: ([],), 2: ([],), 3: (["Proprietary"],)}
 
 
+def test_licenses_are_found_across_and_within_lines(spark):
+    def wrapped(text: str, width: int = 9) -> str:
+        parts = text.split()
+        return "\n".join(" * " + " ".join(parts[i : i + width]) for i in range(0, len(parts), width))
+
+    mit, gpl = (max((t.text for t in license_scan.TEMPLATES if t.license == name), key=len) for name in ("MIT", "GPL-3.0-or-later"))
+    texts = [
+        f"{prose(1, 300)}\n{wrapped(mit)}\n{prose(2, 300)}",
+        f"{prose(3, 300)} {wrapped(gpl)} {prose(4, 300)}\n{wrapped(mit, 7)}",
+        f"{prose(5, 300)}\nCopyright 2020 Foo Inc. All rights reserved.",
+        f"{prose(6, 90)}. This project is licensed under the terms of the MIT license. {prose(7, 90)}",
+        f"{prose(8, 90)}\nThis work is licensed under the GNU General Public License,\nversion 3.\n{prose(9, 90)}",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = by_id(license_scan.scan_licenses(df), "notices")
+    found = [[notice["license"] for notice in rows[i][0]] for i in range(5)]
+    assert found == [["MIT"], ["GPL-3.0-or-later", "MIT"], ["Proprietary"], ["MIT"], ["GPL-3.0"]]
+
+
 def test_classifier_learns_junk_without_labels(spark):
     good = [prose(i, 120) for i in range(300)]
     junk = [" ".join(w + "***" for w in prose(i, 120).split()) for i in range(30)] + [prose(i, 3).upper() * 40 for i in range(30)]
