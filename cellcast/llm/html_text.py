@@ -27,6 +27,8 @@ from cellcast.sources.shipping import ship_package
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 UNREAD = frozenset("script style head title noscript template select option button textarea svg iframe object form".split())
+# Tags that leave an open head open; any other tag starts the body.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
 # Words in tag names, classes and ids that tell article text from the rest of a page.
 CONTENT_WORDS = frozenset("article main content post story entry".split())
 OTHER_WORDS = frozenset(
@@ -38,26 +40,47 @@ OTHER_WORDS = frozenset(
 SAMPLE_PAGES = 1000
 ADJACENT, SIBLING = 2.0, 1.0
 
+#: What a container's tag and its class, id and role say: 1 content, -1 not, 0 nothing, and for the names 2 both.
+Sides = tuple[int, int]
+Block = tuple[str, int, tuple[Sides, ...], int]
+
+
+def side(words: set[str]) -> int:
+    """What one name says by its words; a word for other things outweighs one for content, as in "article-comments"."""
+    return -1 if words & OTHER_WORDS else int(bool(words & CONTENT_WORDS))
+
+
+def names_side(names: str) -> int:
+    """What several names say together, 2 when some speak for content and some against."""
+    told = {side(set(re.findall("[a-z]+", name))) for name in names.lower().split()} - {0}
+    return 2 if len(told) > 1 else sum(told)
+
 
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, container words, parent number) for each block."""
+    """Collects (text, linked characters, sides of its telling containers, parent number) for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]
-        self.blocks: list[tuple[str, int, tuple[frozenset[str], ...], int]] = []
+        self.stack: list[tuple[str, Sides, int]] = [("", (0, 0), 0)]
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.opened = self.unread = self.links = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(words for _, words, _ in self.stack if words)
+            path = tuple(sides for _, sides, _ in self.stack if any(sides))
             parent = next(number for tag, _, number in reversed(self.stack) if tag not in INLINE)
             self.blocks.append((text, self.linked, path, parent))
         self.parts, self.linked = [], 0
 
+    def close_head(self) -> None:
+        while any(tag == "head" for tag, _, _ in self.stack):
+            self._pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.close_head()
         if tag not in INLINE:
             self.flush()
         if tag in VOID:
@@ -65,9 +88,8 @@ class _Blocks(HTMLParser):
         if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and self.stack[-1][0] == tag:
             self._pop()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        words = frozenset(re.findall(r"[a-z]+", named.lower())) | ({tag} if tag not in INLINE else set())
         self.opened += 1
-        self.stack.append((tag, words, self.opened))
+        self.stack.append((tag, (side({tag}), names_side(named)), self.opened))
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
@@ -85,12 +107,14 @@ class _Blocks(HTMLParser):
             self._pop()
 
     def handle_data(self, data):
+        if self.stack[-1][0] == "head" and data.strip():
+            self.close_head()
         if not self.unread:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
 
 
-def page_blocks(html: str | None) -> list[tuple[str, int, tuple[frozenset[str], ...], int]]:
+def page_blocks(html: str | None) -> list[Block]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -98,20 +122,19 @@ def page_blocks(html: str | None) -> list[tuple[str, int, tuple[frozenset[str],
     return parser.blocks
 
 
-def telling(path: tuple[frozenset[str], ...]) -> int:
-    """1 when the innermost container with a telling name holds content, -1 when it does not, 0 without one."""
-    for words in reversed(path):
-        if words & OTHER_WORDS:
-            return -1
-        if words & CONTENT_WORDS:
-            return 1
-    return 0
+def telling(path: tuple[Sides, ...]) -> int:
+    """1 when all that the innermost telling container says is content, -1 when all is not, 0 when mixed or without one."""
+    told = set(path[-1]) - {0} if path else set()
+    return told.pop() if told in ({1}, {-1}) else 0
 
 
-def features(block: tuple[str, int, tuple[frozenset[str], ...], int]) -> list[str]:
+def features(block: Block) -> list[str]:
     text, linked, path, _ = block
+    tag, names = path[-1] if path else (0, 0)
     return [
-        f"container={telling(path)}",
+        f"tag={tag}",
+        f"names={names}",
+        f"around={telling(path[:-1])}",
         f"length={min(10, len(text).bit_length())}",
         f"linked={round(4 * linked / len(text))}",
         f"stops={min(3, len(re.findall('[.!?]', text)))}",
@@ -197,8 +220,11 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
         f: math.log((counts.get((f, 1), 0) + 1) / (totals[1] + 2)) - math.log((counts.get((f, -1), 0) + 1) / (totals[-1] + 2))
         for f in {f for f, _ in counts}
     }
-    # A telling container decides unless all around it disagrees, even where the sample is small.
-    return weights | {"container=1": max(12.0, weights.get("container=1", 0)), "container=-1": min(-12.0, weights.get("container=-1", 0))}
+    # A tag or name decides unless the other or all around it disagrees, even where the sample is small. What is silent
+    # or mixed has no say.
+    for part in ("tag", "names"):
+        weights |= {f"{part}=1": max(12.0, weights.get(f"{part}=1", 0)), f"{part}=-1": min(-12.0, weights.get(f"{part}=-1", 0))}
+    return weights | {"tag=0": 0.0, "names=0": 0.0, "names=2": 0.0}
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -188,6 +188,19 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert by_id(html_text.extract_text(df), "text") == {0: ("A & B First bold line. Next Yes.",), 1: ("",), 2: ("",)}
 
 
+def test_page_text_with_mixed_class_names_or_an_open_head(spark):
+    rest = "<p>First line of the story.</p><p>And a second one.</p>"
+    comments = "<div class='article-comments'><p>Nice post!</p></div><footer><a href=/>Home</a></footer>"
+    pages = [
+        f"<html><head><title>T</title></head><body><article class='post comments-open'>{rest}</article>{comments}",
+        f"<html><head><title>T</title></head><body><main class='content no-sidebar'>{rest}</main>{comments}",
+        f"<html><head><title>T</title><meta charset=utf-8><body><article>{rest}</article>{comments}",
+        f"<head><title>T</title><noscript><img src=x></noscript><link href=y><article>{rest}</article>{comments}",
+    ]
+    df = spark.createDataFrame(list(enumerate(pages)), "doc_id long, html string")
+    assert {text for (text,) in by_id(html_text.extract_text(df), "text").values()} == {"First line of the story. And a second one."}
+
+
 def test_fingerprints_survive_edits(spark):
     texts = [" ".join(f"t{random.Random(i * 1000 + k).randrange(4000)}" for k in range(200)) for i in range(300)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
