@@ -4,7 +4,9 @@ Terms that occur in a middling share of all documents tell texts apart and
 survive small edits. A document's distinct terms inside that band are
 sorted, intersected with several random lexicons, and each intersection is
 hashed. Two documents are alike as far as these hashes agree: a small edit
-leaves most sparse lexicons untouched, while other texts share none.
+leaves most sparse lexicons untouched, while other texts share none. How
+sparse a lexicon must be for that depends on the length of the text, so there
+are lexicons of many densities, and those that suit both texts are compared.
 """
 
 from __future__ import annotations
@@ -24,10 +26,14 @@ from cellcast.sources.shipping import ship_package
 #: lower bound keeps the lexicon small whatever the corpus: it cannot hold more
 #: terms than 2,000 times the mean number of distinct terms of a document.
 BAND = (1 / 2000, 1 / 20)
-#: Shares of the band's terms in the random lexicons.
-SHARES = tuple(share for share in (1 / 16, 1 / 32, 1 / 64, 1 / 128) for _ in range(8))
-
-_SALTS = mix(np.arange(1, len(SHARES) + 1, dtype=np.uint64))
+#: Shares of the band's terms in the random lexicons, and how many lexicons there are of each. Every lexicon holds
+#: the next sparser one of its kind, so that one hash per term and kind settles all of them.
+SHARES = tuple(1 / 2**power for power in range(4, 13))
+KINDS = 16
+#: Lexicons of a share are compared when at most this part of them has terms in the two texts.
+MOST_FILLED = 0.75
+
+_SALTS = mix(np.arange(1, KINDS + 1, dtype=np.uint64))
 _LIMITS = np.array([int(share * 2**64) for share in SHARES], dtype=np.uint64)
 
 
@@ -70,18 +76,35 @@ def fingerprint(text: str, lexicon: np.ndarray) -> str:
     if len(lexicon) and len(terms):
         at = np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)
         terms = terms[lexicon[at] == terms]
-        chosen = mix(terms[None, :] ^ _SALTS[:, None]) < _LIMITS[:, None]
-        if chosen.any():
-            return " ".join([xxhash.xxh32_hexdigest(terms[row].tobytes()) if row.any() else "-" for row in chosen])
+        ranks = mix(terms[None, :] ^ _SALTS[:, None])
+        kinds, places = np.nonzero(ranks < _LIMITS[0])
+        if len(kinds):
+            ranks, terms = ranks[kinds, places], terms[places]
+            marks = []
+            for limit in _LIMITS:
+                inside = ranks < limit
+                kinds, ranks, terms = kinds[inside], ranks[inside], terms[inside]
+                data, ends = terms.tobytes(), (8 * np.searchsorted(kinds, np.arange(KINDS + 1))).tolist()
+                marks += [xxhash.xxh32_hexdigest(data[a:b]) if a < b else "-" for a, b in zip(ends, ends[1:])]
+            return " ".join(marks)
     return xxhash.xxh3_128_hexdigest(text.encode("utf-8"))
 
 
 def likeness(one: str, two: str) -> float:
-    """Share of equal hashes among the lexicons that either text has terms in."""
+    """Share of equal hashes among the lexicons that suit the texts' lengths and that either text has terms in."""
     if one == two:
         return 1.0
-    pairs = [(a, b) for a, b in zip(one.split(), two.split()) if a != "-" or b != "-"]
-    return sum(a == b for a, b in pairs) / len(pairs)
+    pairs = list(zip(one.split(), two.split()))
+    same = held = 0
+    # From the sparsest lexicons on, until most of them are filled.
+    for start in range(len(pairs) - KINDS, -1, -KINDS):
+        level = pairs[start : start + KINDS]
+        filled = sum((a != "-") + (b != "-") for a, b in level)
+        if held and filled > 2 * KINDS * MOST_FILLED:
+            break
+        held += sum(a != "-" or b != "-" for a, b in level)
+        same += sum(a == b != "-" for a, b in level)
+    return same / held if held else 0.0
 
 
 def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, text_col: str = "text") -> DataFrame:

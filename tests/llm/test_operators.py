@@ -212,6 +212,17 @@ def test_fingerprints_survive_edits(spark):
     assert fingerprints.fingerprint("", lexicon) == fingerprints.fingerprint("", lexicon)
 
 
+def test_fingerprints_survive_edits_of_long_texts():
+    lexicon = fingerprints.distinct_terms(" ".join(f"t{i}" for i in range(40_000)))
+    for length in (50, 500, 5000):
+        texts = [" ".join(f"t{random.Random(i * 10_000 + k).randrange(40_000)}" for k in range(length)) for i in range(30)]
+        edited = [a[: len(a) * 3 // 4] + b[: len(b) // 4] for a, b in zip(texts, texts[1:])]
+        marks = [fingerprints.fingerprint(text, lexicon) for text in texts]
+        near = [fingerprints.likeness(m, fingerprints.fingerprint(text, lexicon)) for m, text in zip(marks, edited)]
+        other = [fingerprints.likeness(a, b) for a, b in zip(marks, marks[1:])]
+        assert sum(near) / len(near) > 0.35 and min(near) > 0 and sum(other) / len(other) < 0.1
+
+
 def test_personal_data_keeps_pattern_finds_and_adds_unusual_forms(spark):
     # All addresses and numbers here are made up for the test.
     texts = [f"call +1 ({200 + i}) 555-{1000 + i} or a.b{i}@mail.example.com from 10.0.{i}.7 now" for i in range(60)]
