@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellcast.operators import (
     approx,
     clusters,
+    drift,
     geocode,
     grid,
     hotels,
@@ -22,6 +23,7 @@ from cellcast.operators import (
     nearest,
     neighbors,
     repair,
+    series,
     temperature,
     weather,
 )
@@ -33,7 +35,7 @@ from cellcast.plans import refresh
 from cellcast.plans.enrichment import ENRICHED_COLUMNS
 from cellcast.sources.folders import write_split
 from cellcast.sources.tables import read_table, table_path
-from cellcast.sources.workspace import scratch_path
+from cellcast.sources.workspace import scratch_path, stage_table
 
 PRECISION = 4
 DEFAULT_YEAR = 2016
@@ -279,6 +281,29 @@ def cell_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return temperature.anomalies(_rollup(spark, root))
 
 
+def cell_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's temperatures on every date from its first to its last, gaps filled."""
+    return series.daily_series(_rollup(spark, root))
+
+
+def cell_temperature_forecast(
+    spark: SparkSession, root: str, cutoff: str | None = None, report_path: str | None = None
+) -> DataFrame:
+    """Each cell's mean °C for the week after ``cutoff``.
+
+    The mean absolute errors of the forecast and of repeating the last value
+    are written to ``report_path``, a new table in the work folder by default.
+    """
+    forecast = stage_table(series.forecast_week(_rollup(spark, root), cutoff), "forecast")
+    series.forecast_errors(forecast).write.mode("overwrite").parquet(report_path or scratch_path(spark, "forecast-errors"))
+    return forecast
+
+
+def weather_point_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Reading points held against the other points of their cell."""
+    return drift.point_drift(_readings(spark, root), PRECISION)
+
+
 def cell_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per date: cells with readings, those with hotels, hotel rows covered."""
     return temperature.coverage_daily(_rollup(spark, root), _tagged(spark, root))

@@ -509,3 +509,36 @@ HOTEL_NEAREST_READING_POINT_SQL = (
     "arg_min(lng, (distance_km, lat, lng)) AS lng, min(distance_km) AS distance_km FROM d "
     "GROUP BY rid, Id, Latitude, Longitude"
 )
+
+
+def _finite(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
+
+
+def _on_the_line(c: str) -> str:
+    """A measure on date d: its own known value, or the line through its neighbours in time."""
+    return (
+        f"(SELECT CASE WHEN b.day = s.day THEN b.v ELSE b.v + (a.v - b.v) * (s.day - b.day) / (a.day - b.day) END "
+        f"FROM (SELECT max(day) AS day, arg_max({c}, day) AS v FROM days WHERE geohash = s.geohash AND day <= s.day AND {_finite(c)}) b, "
+        f"(SELECT min(day) AS day, arg_min({c}, day) AS v FROM days WHERE geohash = s.geohash AND day > s.day AND {_finite(c)}) a)"
+    )
+
+
+CELL_DAILY_SERIES_SQL = (
+    f"WITH {_rollup()}, days AS (SELECT *, CAST(wthr_date AS DATE) AS day FROM rollup), "
+    "s AS (SELECT geohash, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day "
+    "FROM days GROUP BY geohash) "
+    f"SELECT geohash, strftime(day, '%Y-%m-%d') AS wthr_date, {_on_the_line('avg_tmpr_f')} AS avg_tmpr_f, "
+    f"{_on_the_line('avg_tmpr_c')} AS avg_tmpr_c, "
+    "EXISTS (SELECT 1 FROM days d WHERE d.geohash = s.geohash AND d.day = s.day) AS has_readings FROM s"
+)
+
+# Every point is paired with every other point of its cell-day here.
+WEATHER_POINT_DRIFT_SQL = (
+    f"WITH {_kept()}, p AS (SELECT lat + 0.0 AS lat, lng + 0.0 AS lng, geohash, wthr_date, avg(avg_tmpr_c) AS c "
+    f"FROM kept WHERE {_finite('avg_tmpr_c')} GROUP BY ALL), "
+    "peers AS (SELECT p.lat, p.lng, p.geohash, p.wthr_date, any_value(p.c) AS c, avg(o.c) AS o FROM p JOIN p o "
+    "ON o.geohash = p.geohash AND o.wthr_date = p.wthr_date AND (o.lat <> p.lat OR o.lng <> p.lng) GROUP BY ALL) "
+    "SELECT lat, lng, geohash, count(*) AS days, avg(c) AS point_c, avg(o) AS peers_c, avg(c) - avg(o) AS diff_c "
+    "FROM peers GROUP BY ALL"
+)

@@ -11,6 +11,39 @@ from cellcast.functions.coordinates import parse_coordinate, valid_point
 
 HOTEL_COLUMNS = ("Id", "Name", "Address", "City", "Country", "Latitude", "Longitude")
 ADDRESS_PARTS = ("Address", "City", "Country")
+#: Names that the enrichment gives its own columns, in lower case.
+TAKEN_NAMES = frozenset(
+    {"geohash", "wthr_date", "avg_tmpr_f", "avg_tmpr_c", "lat", "lng", "year", "month", "day", "query", "status"}
+)
+
+
+def quoted(name: str) -> str:
+    """A column name in backticks, so that dots and spaces in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def further_columns(hotels: DataFrame) -> list[str]:
+    """Columns that a hotel table has beyond the seven that the jobs use."""
+    return [name for name in hotels.columns if name not in HOTEL_COLUMNS and name != "geohash"]
+
+
+def with_clear_names(hotels: DataFrame) -> DataFrame:
+    """The seven hotel columns, then all further ones under names that clash with none of the enrichment's.
+
+    A further column called, say, ``lat`` or ``year`` becomes ``hotel_lat`` or
+    ``hotel_year``; so does one that starts with an underscore. Further columns
+    of the same name, upper and lower case alike, are numbered.
+    """
+    used = {name.lower() for name in HOTEL_COLUMNS}
+    columns = [F.col(name) for name in HOTEL_COLUMNS]
+    for name in [name for name in hotels.columns if name.lower() not in used]:
+        clear = f"hotel_{name}" if name.lower() in TAKEN_NAMES or name.startswith("_") else name
+        number = 2
+        while clear.lower() in used:
+            clear, number = f"hotel_{name}_{number}", number + 1
+        used.add(clear.lower())
+        columns.append(F.col(quoted(name)).alias(clear))
+    return hotels.select(*columns)
 
 
 def coerce_coordinates(df: DataFrame, lat: str = "Latitude", lon: str = "Longitude") -> DataFrame:

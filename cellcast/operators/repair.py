@@ -16,7 +16,9 @@ from cellcast.functions.geohash import geohash
 from cellcast.operators.hotels import (
     HOTEL_COLUMNS,
     coerce_coordinates,
+    further_columns,
     is_incomplete,
+    quoted,
     with_address_query,
 )
 
@@ -40,7 +42,10 @@ def fill_from(df: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
 
 
 def repair_with_sources(hotels: DataFrame, provider, answers: DataFrame | None = None) -> DataFrame:
-    """Repaired rows plus ``query``, the parsed axes ``_own_lat``/``_own_lng`` and provider status."""
+    """Repaired rows plus ``query``, the parsed axes ``_own_lat``/``_own_lng`` and provider status.
+
+    Further hotel columns follow the seven that the repair uses, unchanged.
+    """
     parsed = with_address_query(coerce_coordinates(hotels))
     if answers is None:
         queries = parsed.where(is_incomplete() & F.col("query").isNotNull()).select("query").distinct()
@@ -51,12 +56,13 @@ def repair_with_sources(hotels: DataFrame, provider, answers: DataFrame | None =
     own = parsed.withColumns({"_own_lat": F.col("Latitude"), "_own_lng": F.col("Longitude")})
     joined = attach_patches(own, answers, "query")
     repaired = fill_from(joined, {"Latitude": "_g_lat", "Longitude": "_g_lng"})
-    return repaired.select(*HOTEL_COLUMNS, "query", "_own_lat", "_own_lng", "_g_status")
+    further = [quoted(name) for name in further_columns(hotels)]
+    return repaired.select(*HOTEL_COLUMNS, *further, "query", "_own_lat", "_own_lng", "_g_status")
 
 
 def repair_coordinates(hotels: DataFrame, provider, answers: DataFrame | None = None) -> DataFrame:
-    """One repaired row per input row: the seven hotel columns, coordinates as doubles."""
-    return repair_with_sources(hotels, provider, answers).select(*HOTEL_COLUMNS)
+    """One repaired row per input row: coordinates as doubles, all other hotel columns unchanged."""
+    return repair_with_sources(hotels, provider, answers).drop("query", "_own_lat", "_own_lng", "_g_status")
 
 
 def coordinate_sources(hotels: DataFrame, provider) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cellcast.operators.cells import cell_day_rollup, join_by_cell, with_geohash
 from cellcast.operators.geocode import LookupGeocoder
-from cellcast.operators.hotels import HOTEL_COLUMNS
+from cellcast.operators.hotels import HOTEL_COLUMNS, further_columns, quoted, with_clear_names
 from cellcast.operators.repair import repair_coordinates
 from cellcast.operators.weather import split_readings
 from cellcast.sources.csv_stage import read_hotels_csv, stage_parquet
@@ -63,6 +63,11 @@ ENRICHED_SCHEMA = T.StructType(
 )
 
 
+def enriched_schema(hotels: DataFrame) -> T.StructType:
+    """Columns of the written output for these hotels: the usual 13 and any further hotel columns."""
+    return T.StructType([*ENRICHED_SCHEMA.fields, *[hotels.schema[name] for name in further_columns(hotels)]])
+
+
 def tag_hotels(repaired: DataFrame, precision: int = 4) -> DataFrame:
     """Repaired hotels with their geohash cell."""
     return with_geohash(repaired, "Latitude", "Longitude", precision)
@@ -84,18 +89,23 @@ def prepare_hotels(
     return hotels.sparkSession.read.parquet(materialize_to)
 
 
+def attach_hotels(cell_days: DataFrame, tagged_hotels: DataFrame, **join_options) -> DataFrame:
+    """Cell-days joined to the hotels of each cell: the 13 enrichment columns, then further hotel columns."""
+    further = [quoted(name) for name in further_columns(tagged_hotels)]
+    places = tagged_hotels.select("geohash", *HOTEL_COLUMNS, *further)
+    return join_by_cell(cell_days, places, "left", **join_options).select(*ENRICHED_COLUMNS, *further)
+
+
 def enrich(readings: DataFrame, tagged_hotels: DataFrame, precision: int = 4, **join_options) -> DataFrame:
-    """The 13 enrichment columns: cell-day means joined to the hotels of each cell."""
-    rollup = cell_day_rollup(readings, precision)
-    places = tagged_hotels.select("geohash", *HOTEL_COLUMNS)
-    return join_by_cell(rollup, places, "left", **join_options).select(*ENRICHED_COLUMNS)
+    """Cell-day means of the readings, joined to the hotels of each cell."""
+    return attach_hotels(cell_day_rollup(readings, precision), tagged_hotels, **join_options)
 
 
 def run(
     spark: SparkSession,
     hotels_path: str,
     weather_path: str,
-    lookup_path: str,
+    lookup_path: str | None,
     output_path: str,
     year: int | None = 2016,
     precision: int = 4,
@@ -109,22 +119,24 @@ def run(
     Hotels (CSV or Parquet) are staged as Parquet, repaired with the
     geocoder (the lookup table at ``lookup_path`` unless ``provider`` is
     given) and tagged; readings filed under ``year`` (all when None) are
-    checked, unusable ones written to ``quarantine_path`` when given, and the
-    rest rolled up and joined. The output replaces only the day folders of
-    dates present. Cloud locations work the same way once the session has
-    their credentials (see ``cellcast.sources.cloud``).
+    checked, unusable ones written to ``quarantine_path`` (the folder
+    ``_quarantine`` of the output by default, which Spark passes over when it
+    reads the output), and the rest rolled up and joined. The output replaces
+    only the day folders of dates present. Further hotel columns follow the
+    usual ones. Cloud locations work the same way once the session has their
+    credentials (see ``cellcast.sources.cloud``).
     """
+    if provider is None and lookup_path is None:
+        raise ValueError("missing coordinates need a geocoder: give lookup_path or provider")
     if hotels_format == "csv":
         raw = read_hotels_csv(spark, hotels_path)
     else:
         raw = spark.read.parquet(hotels_path)
-    staged = stage_parquet(raw, staging_path or scratch_path(spark, "hotels-staged"))
+    staged = stage_parquet(with_clear_names(raw), staging_path or scratch_path(spark, "hotels-staged"))
     if provider is None:
         provider = LookupGeocoder(spark.read.parquet(lookup_path))
     hotels = prepare_hotels(staged, provider, precision, scratch_path(spark, "hotels-repaired"))
-    readings = read_weather(spark, weather_path, year)
-    clean, quarantined = split_readings(readings)
-    if quarantine_path is not None:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+    clean, quarantined = split_readings(read_weather(spark, weather_path, year))
+    quarantined.write.mode("overwrite").parquet(quarantine_path or f"{output_path.rstrip('/')}/_quarantine")
     write_daily(enrich(clean, hotels, precision), output_path)
-    return read_daily(spark, output_path, ENRICHED_SCHEMA)
+    return read_daily(spark, output_path, enriched_schema(hotels))

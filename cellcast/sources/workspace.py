@@ -50,3 +50,9 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run itself has made under a new name."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
