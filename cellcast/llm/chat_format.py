@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -117,17 +118,16 @@ def choose_paths(replies: DataFrame, paths: int = 1) -> DataFrame:
     leaves = reaches[-1].where("up IS NULL").join(parents, key, "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.col("score").desc(), "message_id")
     chosen = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= paths)
-    # From the leaves up again: one step, then two, then four, until all messages above are there.
-    found = chosen.select("tree_id", "rank", F.struct("message_id", "depth").alias("at"))
+    # From the leaves up again: one step, then two, then four, until all messages above are there. What each
+    # round finds is written once, so that no round repeats the work of those before it.
+    found = [stage_table(chosen.select(*key, "rank", "depth"), "paths")]
     for reach in reaches[:-1]:
-        steps = reach.where("up IS NOT NULL").select("tree_id", "message_id", "up", F.col("depth").alias("steps"))
-        above = F.struct(F.col("up").alias("message_id"), (F.col("at.depth") - F.col("steps")).alias("depth"))
-        found = (
-            found.withColumn("message_id", F.col("at.message_id"))
-            .join(steps, key, "left")
-            .select("tree_id", "rank", F.explode(F.when(F.col("up").isNull(), F.array("at")).otherwise(F.array("at", above))).alias("at"))
+        steps = reach.where("up IS NOT NULL").select(*key, "up", F.col("depth").alias("steps"))
+        above = reduce(DataFrame.unionByName, found).join(steps, key).select(
+            "tree_id", F.col("up").alias("message_id"), "rank", (F.col("depth") - F.col("steps")).alias("depth")
         )
-    return found.select("tree_id", "rank", "at.depth", "at.message_id")
+        found.append(stage_table(above, "paths"))
+    return reduce(DataFrame.unionByName, found).select("tree_id", "rank", "depth", "message_id")
 
 
 def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
