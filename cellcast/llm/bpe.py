@@ -19,18 +19,25 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellcast.sources.shipping import ship_package
 
-#: Words and pairs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pairs of tokens that a worker remembers before it starts afresh.
+REMEMBERED = 200_000
+#: Documents whose ids and tokens a worker holds before it hands them on.
+ROWS_AT_ONCE = 200
+#: Characters of words with their ids and tokens that a worker remembers, in two halves of this size.
+REMEMBERED_CHARACTERS = 40_000_000
+#: What a remembered word takes besides its characters, in characters.
+OVERHEAD = 300
 
 
 def byte_characters() -> list[str]:
@@ -46,9 +53,15 @@ def byte_characters() -> list[str]:
 
 
 class WordPieces(dict):
-    """Maps a split piece of text to (ids, tokens, number), each joined by spaces."""
+    """Maps a split piece of text to (ids, tokens, number), each joined by spaces.
+
+    When the words remembered reach their limit, they become the older half, and
+    the half before them is forgotten. Words that occur again move to the newer one.
+    """
 
     def __init__(self, definition: str):
+        self.older: dict[str, tuple[str, str, int]] = {}
+        self.held = 0
         spec = json.loads(definition)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
@@ -159,10 +172,14 @@ class WordPieces(dict):
         return tokens[::-1]
 
     def __missing__(self, word: str) -> tuple[str, str, int]:
-        if len(self) > REMEMBERED:
+        entry = self.older.get(word)
+        if entry is None:
+            tokens = self.encode_word(word)
+            entry = (" ".join([str(self.ids[t]) for t in tokens]), " ".join(tokens), len(tokens))
+        if self.held > REMEMBERED_CHARACTERS:
+            self.older, self.held = dict(self), 0
             self.clear()
-        tokens = self.encode_word(word)
-        entry = (" ".join([str(self.ids[t]) for t in tokens]), " ".join(tokens), len(tokens))
+        self.held += OVERHEAD + len(word) + len(entry[0]) + len(entry[1])
         self[word] = entry
         return entry
 
@@ -202,17 +219,17 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, a few MB whatever the corpus
 
-    @F.pandas_udf("n_tokens long, token_ids string, decoded string")
-    def encode(texts):
+    added = T.StructType().add("n_tokens", "long").add("token_ids", "string").add("decoded", "string")
+    docs = docs.drop(*added.names)
+    at = docs.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_pieces(sent.value)
-        rows = [pieces.encode(text or "") for text in texts]
-        return pd.DataFrame(
-            {"n_tokens": [r[2] for r in rows], "token_ids": [r[0] for r in rows], "decoded": [r[1] for r in rows]}
-        )
-
-    return (
-        docs.drop("n_tokens", "token_ids", "decoded")
-        .withColumn("_encoded", encode(F.col(text_col)))
-        .select("*", "_encoded.*")
-        .drop("_encoded")
-    )
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids, tokens, counts = zip(*(pieces.encode(text or "") for text in part.column(at).to_pylist()))
+                columns = [*part.columns, pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(tokens, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *added.names])
+
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added.fields]))
