@@ -37,6 +37,9 @@ OTHER_WORDS = frozenset(
     "pagination widget popup modal copyright login signup".split()
 )
 
+# What follows one of these in a name is beside the point, as in "no-sidebar" or "post-with-ad".
+ASIDE = re.compile("(^|[^a-z])(no|has|with|without)([^a-z].*|$)")
+
 SAMPLE_PAGES = 1000
 ADJACENT, SIBLING = 2.0, 1.0
 
@@ -52,7 +55,8 @@ def side(words: set[str]) -> int:
 
 def names_side(names: str) -> int:
     """What several names say together, 2 when some speak for content and some against."""
-    told = {side(set(re.findall("[a-z]+", name))) for name in names.lower().split()} - {0}
+    apart = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()  # articleBody is article-body
+    told = {side(set(re.findall("[a-z]+", ASIDE.sub("", name)))) for name in apart.split()} - {0}
     return 2 if len(told) > 1 else sum(told)
 
 
@@ -78,6 +82,13 @@ class _Blocks(HTMLParser):
         while any(tag == "head" for tag, _, _ in self.stack):
             self._pop()
 
+    def read_forms(self) -> None:
+        """Read on in the open forms: one that holds an article is wrapped around the page, not there to be filled in."""
+        for at, (tag, sides, number) in enumerate(self.stack):
+            if tag == "form":
+                self.stack[at] = ("div", sides, number)
+                self.unread -= 1
+
     def handle_starttag(self, tag, attrs):
         if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD_TAGS:
             self.close_head()
@@ -88,8 +99,12 @@ class _Blocks(HTMLParser):
         if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and self.stack[-1][0] == tag:
             self._pop()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        # The names of the body tell about the page, not about its text.
+        sides = (side({tag}), 0 if tag in ("html", "body") else names_side(named))
+        if 1 in sides and -1 not in sides:
+            self.read_forms()
         self.opened += 1
-        self.stack.append((tag, (side({tag}), names_side(named)), self.opened))
+        self.stack.append((tag, sides, self.opened))
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
@@ -145,7 +160,7 @@ def block_scores(blocks: list, weights: dict[str, float]) -> list[float]:
     return [sum([weights.get(f, 0.0) for f in features(block)]) for block in blocks]
 
 
-def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
+def _cut_by_flow(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay on the source's side: shortest augmenting paths until none is left."""
     n = len(scores)
     source, sink = n, n + 1
@@ -177,6 +192,44 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
             room[b][a] += flow
 
 
+def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
+    """Which nodes a minimum cut leaves on the content side.
+
+    A node whose score exceeds all its edges together goes by its score in
+    every minimum cut, and from then on pulls its neighbours to its side. What
+    no score decides falls apart into small groups, each cut by maximum flow.
+    """
+    pull = list(scores)
+    near: list[dict[int, float]] = [{} for _ in scores]
+    for a, b, weight in edges:
+        near[a][b] = near[b][a] = near[a].get(b, 0.0) + weight
+    content: list[bool | None] = [None] * len(scores)
+    waiting = list(range(len(scores)))
+    while waiting:
+        node = waiting.pop()
+        if content[node] is None and abs(pull[node]) > sum(near[node].values()):
+            content[node] = pull[node] > 0
+            for other, weight in near[node].items():
+                del near[other][node]
+                pull[other] += weight if content[node] else -weight
+                waiting.append(other)
+    for first in range(len(scores)):
+        if content[first] is not None:
+            continue
+        group, nodes = {first: 0}, [first]
+        for node in nodes:  # grows while it is read
+            for other in near[node]:
+                if other not in group:
+                    group[other] = len(nodes)
+                    nodes.append(other)
+        inner = [(group[a], group[b], weight) for a in nodes for b, weight in near[a].items() if a < b]
+        signs = {pull[node] > 0 for node in nodes}
+        kept = _cut_by_flow([pull[node] for node in nodes], inner) if len(signs) > 1 else [signs.pop()] * len(nodes)
+        for node, side_of in zip(nodes, kept):
+            content[node] = side_of
+    return [bool(side_of) for side_of in content]
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The content blocks of a page, joined by one space."""
     blocks = page_blocks(html)
