@@ -97,25 +97,23 @@ def choose_paths(replies: DataFrame, paths: int = 1) -> DataFrame:
     reach = known.join(present, ["tree_id", "parent_id"], "left").select(*key, "up", "score", F.lit(1).cast("long").alias("depth"))
     reaches = [stage_table(reach, "replies")]
     most = max(reaches[0].count(), 1)
-    # Each round looks twice as far up: ``up`` is the first message beyond what score and depth cover.
+    done = [reaches[0].where("up IS NULL")]
+    # Each round looks twice as far up: ``up`` is the first message beyond what score and depth cover. Messages that
+    # have reached their root are done, and only serve those further down.
     for _ in range(math.ceil(math.log2(most)) + 1):
-        reach = reaches[-1]
-        if reach.where("up IS NOT NULL").isEmpty():
+        going = reaches[-1].where("up IS NOT NULL")
+        if going.isEmpty():
             break
-        above = reach.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("depth").alias("_depth"))
-        reaches.append(
-            stage_table(
-                reach.join(above, ["tree_id", "up"], "left").select(
-                    *key,
-                    F.col("_up").alias("up"),
-                    (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-                    (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-                ),
-                "replies",
-            )
+        above = reduce(DataFrame.unionByName, done, going).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("depth").alias("_depth")
         )
+        further = going.join(above, ["tree_id", "up"]).select(
+            *key, F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("depth") + F.col("_depth")).alias("depth")
+        )
+        reaches.append(stage_table(further, "replies"))
+        done.append(reaches[-1].where("up IS NULL"))
     parents = reaches[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
-    leaves = reaches[-1].where("up IS NULL").join(parents, key, "left_anti")
+    leaves = reduce(DataFrame.unionByName, done).join(parents, key, "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.col("score").desc(), "message_id")
     chosen = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= paths)
     # From the leaves up again: one step, then two, then four, until all messages above are there. What each
