@@ -431,7 +431,13 @@ def hotel_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.id_clusters(_hotels(spark, root))
 
 
-def temperature_c_imputation(spark: SparkSession, root: str) -> DataFrame:
-    """°C predicted from °F, place and date; the held-out error is logged."""
-    predicted, _ = imputation.impute_c(_readings(spark, root))
+def temperature_c_imputation(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """°C predicted from °F, place and date.
+
+    The mean absolute error on held-out readings is written to ``report_path``,
+    a new table in the work folder by default.
+    """
+    predicted, error = imputation.impute_c(_readings(spark, root))
+    report = spark.range(1).select(F.lit(error).alias("held_out_error"))
+    report.write.mode("overwrite").parquet(report_path or scratch_path(spark, "imputation-error"))
     return predicted
