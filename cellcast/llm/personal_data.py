@@ -4,16 +4,17 @@ Mail and IP addresses, card and phone numbers in their usual forms are found
 by patterns. A semi-Markov conditional random field adds unusual forms between
 them: it scores whole candidate spans of one or more words by their shape, and a
 dynamic programme picks the boundaries and kinds that score best together.
-Its weights are learned from the patterns' own finds in a bounded sample, and
-from phone numbers as they are written inside their countries.
+Its weights maximise the likelihood of the patterns' own finds in a bounded
+sample, of phone numbers as they are written inside their countries, and of
+dates, handles and other things that only look like personal data.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +35,29 @@ NATIONAL_PHONES = (
     "06 12 34 56 78", "06.12.34.56.78", "06-12-34-56-78", "(499) 555-0123", "499-555-0123", "020 7946 0123", "07700 900123",
     "030 12345678", "0171 1234567", "06 1234 5678", "(11) 91234-5678", "090-1234-5678",
 )
+#: Invented mail addresses with letters that the pattern does not know.
+INTERNATIONAL_MAILS = (
+    "jörg@bücher.example", "елена@почта.example", "анна.п@пример.example", "zoë@naïve.example", "josé@español.example",
+    "søren.7@århus.example",
+)
 #: Invented rows of a table, which hold as many digits but no personal data.
 NUMBER_ROWS = (
     "12 34 56 78 90 11 22 33", "2019 2020 2021 2022 2023", "1200 1300 1450 1500 1600", "100 200 300 400 500 600 700",
     "1 9 8 4 2 0 0 3 7 5 6", "12345 23456 34567 45678", "0 12 0 34 56 0 78 90 10", "10 250 1100 35 4200 15",
     "2019 2020 2021 2022", "12.5 13.6 14.7 11.2 10.9", "2,301 4,512 3,201 1,204", "200 300 400 500", "12 34 56 78 90 11 22",
 )
+#: Invented things of other kinds that look alike: handles, dates, times, amounts, versions, book numbers.
+LOOKALIKES = (
+    "@someuser", "@some_user99", "12.04.1985", "04/12/1985", "1985-04-12", "2020-01-31 12:30:45", "12:30", "3.14159265",
+    "1.234.567,89", "1,234,567,890", "v1.2.3", "10.5.3", "978-3-16-148410-0", "2019-2020", "1500000000", "0.5 0.25 0.125", "50%",
+    "12.04.1985 13.05.1986", "room 101", "1985 12", "00012345", "@someuser @other", "2.1.3.4.5", "a1b2c3d4e5f6",
+)
 #: Digits and at signs in a span of several words; a card number has up to 19.
 MOST_MARKS = 20
 SAMPLE = 4000
-#: Weight of a feature that no example had.
-UNSEEN = -0.25
+#: How often each invented example counts, and how strongly weights are held near zero.
+INVENTED_WEIGHT, PENALTY = 5.0, 0.05
+_LEARNED = re.compile(r"(?s).{0,200}(?<![^ \t-\r])|.{0,200}\Z")
 _SUSPECT = re.compile(r"(?<![^ \t-\r])(?:[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+[ \t-\r]*+)++")
 
 
@@ -73,71 +86,125 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def span_features(span: str) -> list[str]:
-    """What a whole span looks like."""
-    shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W0-9_]+", "a", span))
-    digits = sum(c.isdigit() for c in span)
-    sizes = [str(len(g)) for g in re.findall("[0-9]+", span)]
-    first = span[:1] if span[:1] in ("0", "+", "(") else ""
-    return [
-        f"digits={digits}", f"letters={'a' in shape}", f"at={'@' in span}", f"ends={shape[-4:]}",
-        f"groups={'-'.join(sizes[-3:])}", f"form={first}{'-'.join(sizes[:MOST_MARKS])}", "bias",
-    ]
+def span_features(span: str) -> tuple[str, ...]:
+    """What a whole span looks like, as the same number of features for every span."""
+    sizes = [len(group) for group in re.findall("[0-9]+", span)]
+    digits = min(sum(sizes), MOST_MARKS + 1)
+    marks = "".join(sorted(set(re.sub(r"[^\W_]+", "", span))))[:8]
+    first = span[:1] if span[:1] in ("0", "+", "(") else "9" if span[:1].isdigit() else "a"
+    mail = "@" in span and (re.fullmatch(r"[^\s@,;:()<>]+@[^\s@,;:()<>]+\.[^\W\d_]{2,}", span) is not None) + 1
+    letters = re.search(r"[^\W\d_]", span) is not None
+    checked = 14 <= digits <= 19 and luhn("".join(re.findall("[0-9]", span)))
+    return (
+        "bias", f"digits={digits} sum={checked}", f"digits={digits} first={first}", f"letters={letters} mail={int(mail)}",
+        f"marks={marks} groups={min(len(sizes), 8)}", f"marks={marks} first={first}", f"last={sizes[-1:]} of {min(len(sizes), 8)}",
+        f"form={first}{sizes[:MOST_MARKS]}",
+    )
 
 
-def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str]]:
-    """The boundaries and kinds with the highest total score; words outside spans score 0."""
+def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]]]:
+    """The number of words, and every span that may be personal data, by its end.
+
+    A span is (first word, word after the last, start, end); marks that close
+    a sentence stay outside.
+    """
     words = [(m.start(), m.end()) for m in re.finditer(r"[^ \t-\r]+", text)]
     # Every suspect word holds a digit or an at sign, so these bound the words of a span.
     marks = [max(1, sum(c.isdigit() or c == "@" for c in text[start:end])) for start, end in words]
     first = held = 0
-    best: list[float] = [0.0] * (len(words) + 1)
-    back: list[tuple[int, str | None]] = [(0, None)] * (len(words) + 1)
-    for end in range(1, len(words) + 1):
-        best[end], back[end] = best[end - 1], (end - 1, None)
-        held += marks[end - 1]
-        while held > MOST_MARKS and first < end - 1:
+    spans = []
+    for last, (begin, end) in enumerate(words):
+        held += marks[last]
+        while held > MOST_MARKS and first < last:
             held -= marks[first]
             first += 1
-        for start in range(first, end):
-            found = span_features(text[words[start][0] : words[end - 1][1]].rstrip(".,;:!?#$%&*"))
-            for kind in KINDS:
-                score = best[start] + sum([weights.get(f"{kind} {f}", UNSEEN) for f in found])
-                if score > best[end]:
-                    best[end], back[end] = score, (start, kind)
-    spans, end = [], len(words)
-    while end:
-        start, kind = back[end]
-        if kind:
-            stop = words[start][0] + len(text[words[start][0] : words[end - 1][1]].rstrip(".,;:!?#$%&*"))
-            spans.append((words[start][0], stop, kind))
-        end = start
-    return spans[::-1]
-
-
-def fit_weights(samples: list[str], rounds: int = 10) -> dict[str, float]:
-    """Train the field by averaged structured updates towards the patterns' finds and the invented examples."""
-    # A card number with a wrong check sum may be a slip of the pen, so nothing is learned from it.
-    examples = []
+        stop = begin + len(text[begin:end].rstrip(".,;:!?#$%&*"))
+        if stop > begin:
+            spans += [(start, last + 1, words[start][0], stop) for start in range(first, last + 1)]
+    return len(words), spans
+
+
+def best_spans(text: str, weights: dict[str, float]) -> list[tuple[int, int, str]]:
+    """The boundaries and kinds with the highest total score; words outside spans score 0."""
+    n, spans = candidates(text)
+    best: list[float] = [0.0] * (n + 1)
+    back: list[tuple | None] = [None] * (n + 1)
+    reached = 0
+    for first, after, start, stop in spans:
+        while reached < after:
+            reached += 1
+            best[reached] = best[reached - 1]
+        features = span_features(text[start:stop])
+        for kind in KINDS:
+            score = best[first] + sum([weights.get(f"{kind} {f}", 0.0) for f in features])
+            if score > best[after]:
+                best[after], back[after] = score, (first, start, stop, kind)
+    found, at = [], n
+    while at:
+        if back[at]:
+            at, *span = back[at]
+            found.append(tuple(span))
+        else:
+            at -= 1
+    return found[::-1]
+
+
+def fit_weights(samples: list[str], rounds: int = 150) -> dict[str, float]:
+    """Weights under which the known spans of all examples are most likely, by gradient ascent.
+
+    The likelihood compares the known spans of a text with all other ways to
+    divide it, which sums from both ends of the text count together. Texts whose finds
+    overlap or end inside words are left out.
+    """
+    examples = [(text, [(0, len(text), "phone")], INVENTED_WEIGHT) for text in NATIONAL_PHONES]
+    examples += [(text, [(0, len(text), "email")], INVENTED_WEIGHT) for text in INTERNATIONAL_MAILS]
+    examples += [(text, [], INVENTED_WEIGHT) for text in NUMBER_ROWS + LOOKALIKES]
     for text in samples:
-        cards = [m for m in PATTERNS["card"].finditer(text) if 14 <= sum(c.isdigit() for c in m[0]) <= 19]
-        examples.append((text, set(pattern_spans(text)), {(m.start(), m.end(), "card") for m in cards}))
-    # The invented examples are few and come several times, so that their weights settle too.
-    examples += 5 * [(text, {(0, len(text), "phone")}, set()) for text in NATIONAL_PHONES]
-    examples += 5 * [(text, set(), set()) for text in NUMBER_ROWS]
-    weights: dict[str, float] = defaultdict(float)
-    total: dict[str, float] = defaultdict(float)
-    step = 0
+        known = pattern_spans(text)
+        if all(a[1] <= b[0] for a, b in zip(known, known[1:])):
+            examples.append((text, known, 1.0))
+
+    numbers: dict[str, int] = {}
+    spans, features, kinds, counts, longest = [], [], [], [], 0
+    for text, known, count in examples:
+        n, found = candidates(text)
+        wanted = {(start, end): KINDS.index(kind) for start, end, kind in known}
+        if not wanted.keys() <= {(start, stop) for _, _, start, stop in found}:
+            continue
+        longest = max(longest, n)
+        for first, after, start, stop in found:
+            spans.append((len(counts), first, after))
+            features.append([numbers.setdefault(f, len(numbers)) for f in span_features(text[start:stop])])
+            kinds.append(wanted.get((start, stop), -1))
+        counts.append(count)
+    text_of, first, after = np.array(spans).T
+    at, count = np.array(features), np.array(counts)[text_of][:, None]
+    known = np.array(kinds)[:, None] == np.arange(len(KINDS))
+    ending = [np.flatnonzero(after == i) for i in range(longest + 1)]
+    starting = [np.flatnonzero(first == i) for i in range(longest + 1)]
+
+    weights = np.zeros((len(numbers), len(KINDS)))
+    squares = np.full_like(weights, 1e-8)
     for _ in range(rounds):
-        for text, wanted, unsure in examples:
-            step += 1
-            got = set(best_spans(text, weights))
-            for spans, change in ((wanted - got, 1.0), (got - wanted - unsure, -1.0)):
-                for start, end, kind in spans:
-                    for f in span_features(text[start:end]):
-                        weights[f"{kind} {f}"] += change
-                        total[f"{kind} {f}"] += step * change
-    return {f: weights[f] - total[f] / (step + 1) for f in weights}
+        scores = weights[at].sum(axis=1)
+        total = np.logaddexp.reduce(scores, axis=1)
+        before, behind = np.zeros((2, longest + 1, len(counts)))
+        for i in range(1, longest + 1):
+            some = ending[i]
+            before[i] = before[i - 1]
+            np.logaddexp.at(before[i], text_of[some], before[first[some], text_of[some]] + total[some])
+        for i in range(longest - 1, -1, -1):
+            some = starting[i]
+            behind[i] = behind[i + 1]
+            np.logaddexp.at(behind[i], text_of[some], behind[after[some], text_of[some]] + total[some])
+        around = before[first, text_of] + behind[after, text_of] - before[longest, text_of]
+        surplus = (known - np.exp(scores + around[:, None])) * count
+        slope = -PENALTY * weights
+        for kind in range(len(KINDS)):
+            slope[:, kind] += np.bincount(at.ravel(), np.repeat(surplus[:, kind], at.shape[1]), len(numbers))
+        squares += slope**2
+        weights += 0.5 * slope / np.sqrt(squares)
+    return {f"{kind} {f}": float(weights[i, k]) for f, i in numbers.items() for k, kind in enumerate(KINDS)}
 
 
 def suspects(text: str) -> Iterator[tuple[int, str]]:
@@ -171,18 +238,19 @@ def all_spans(text: str, weights: dict[str, float]) -> tuple[list, list]:
     base = pattern_spans(text)
     more = []
     for offset, part in gaps(text, base):
-        if sum(c.isdigit() for c in part) < 7 and "@" not in part:
-            continue
         more += [(offset + start, offset + end, kind) for start, end, kind in best_spans(part, weights)]
     return base, sorted(base + more, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
 def learn_weights(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> dict[str, float]:
-    """Weights from at most ``sample`` suspect stretches, the first in the order of their hash."""
+    """Weights from at most ``sample`` suspect stretches, the first in the order of their hash.
+
+    Of a stretch over 200 characters, the words that end within them are learned from.
+    """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"part": [p[:200] for t in frame.iloc[:, 0] if t for _, p in suspects(t)]}, dtype=object)
+            yield pd.DataFrame({"part": [_LEARNED.match(p)[0] for t in frame.iloc[:, 0] if t for _, p in suspects(t)]}, dtype=object)
 
     parts = docs.select(text_col).where(F.col(text_col).rlike("[0-9@]")).mapInPandas(cut, "part string").distinct()
     rows = parts.orderBy(F.xxhash64("part"), "part").limit(sample).collect()
