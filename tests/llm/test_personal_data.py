@@ -42,7 +42,7 @@ def test_forms_not_trained_on(weights):
         "(212) 555-0188": "phone", "jürgen@löwe.example": "email", "ольга@школа.example": "email",
     }
     others = [
-        "@anotheruser", "23.11.1979", "1979-11-23", "23/11/1979", "2017 2018 2019 2020", "v4.10.2", "15:45", "2.7182818",
+        "@anotheruser", "23.11.1979", "1979-11-23", "23/11/1979", "2016 2017 2018 2019", "v4.10.2", "15:45", "2.7182818",
         "978-0-306-40615-7", "31 41 59 26 53 58 97", "4,815,162,342", "1999", "4111111111111112",
     ]
     found = {text: [(text[a:b], kind) for a, b, kind in pd.all_spans(text, weights)[1]] for text in [*personal, *others]}
