@@ -118,7 +118,9 @@ def merge_answers(lookup: DataFrame, parsed: DataFrame) -> DataFrame:
     """Merge successful logged answers into a lookup table, newest answer winning.
 
     Ties on time go to the smallest lat, then lng. Queries without answers
-    keep their lookup row. Merging the same answers again changes nothing.
+    keep their lookup row, and so do those whose row has a later ``updated_at``,
+    so that logs may be merged in any order. Merging the same answers again
+    changes nothing.
     """
     newest = (
         parsed.where(F.col("outcome") == OK)
@@ -134,15 +136,16 @@ def merge_answers(lookup: DataFrame, parsed: DataFrame) -> DataFrame:
             ).alias("u")
         )
     )
-    base = lookup.select("query", F.col("lat").alias("_b_lat"), F.col("lng").alias("_b_lng"))
+    dated = F.col("updated_at") if "updated_at" in lookup.columns else F.lit(None).cast("timestamp")
+    base = lookup.select("query", F.col("lat").alias("_b_lat"), F.col("lng").alias("_b_lng"), dated.alias("_b_at"))
     merged = base.join(newest, "query", "full")
-    has_update = F.col("u").isNotNull()
+    has_update = F.col("u").isNotNull() & ~F.coalesce(F.col("_b_at") > F.col("u.at"), F.lit(False))
     return merged.select(
         "query",
         F.when(has_update, F.col("u.lat")).otherwise(F.col("_b_lat")).alias("lat"),
         F.when(has_update, F.col("u.lng")).otherwise(F.col("_b_lng")).alias("lng"),
-        F.when(has_update, F.lit("response")).otherwise(F.lit("lookup")).alias("source"),
-        F.col("u.at").alias("updated_at"),
+        F.when(has_update | F.col("_b_at").isNotNull(), F.lit("response")).otherwise(F.lit("lookup")).alias("source"),
+        F.when(has_update, F.col("u.at")).otherwise(F.col("_b_at")).alias("updated_at"),
     )
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("hotel_rows", "weather_readings", "weather_resend", "geocode_lookup", "geocode_responses", "geocoder_replies")
+TABLES = ("hotel_rows", "weather_readings", "weather_resend", "geocode_lookup", "geocode_responses", "geocoder_replies", "orders")
 
 
 def duckdb_rows(root: str, sql: str):
