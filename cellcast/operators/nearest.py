@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.coordinates import haversine_km, valid_point
 from cellcast.sources.workspace import stage_table
 
-SMALLEST_CUBE = 1.0 / 4096.0
+SMALLEST_CUBE = 2.0**-20
 # A cube side of 4 covers the whole [-1, 1]^3 box from any cell, so this is the last level.
 LAST_CUBE = 4.0
 MARGIN = 1e-12
@@ -56,17 +56,33 @@ def _offsets():
 POINTS_PER_CUBE = 4
 
 
-def starting_side(n_points: int) -> float:
-    """A power-of-two cube side at which a cube of the sphere's surface holds a few points.
+def starting_side(points: DataFrame) -> float:
+    """A power-of-two cube side at which a point shares its cube with a few others.
 
-    With a few points per cube, most places find their answer within the
-    first block of 27 cubes, while each place still meets only about a
-    hundred candidates on average.
+    The mean is taken over the points, not over the cubes, so a dense region
+    counts by the points in it. Each place then meets about a hundred
+    candidates, in dense regions too.
     """
-    if n_points <= 0:
+    n_points = points.count()
+    if not n_points:
         return LAST_CUBE
-    side = math.sqrt(POINTS_PER_CUBE * 4 * math.pi / n_points)
-    return min(LAST_CUBE, max(SMALLEST_CUBE, 2.0 ** round(math.log2(side))))
+    side = min(LAST_CUBE, 2.0 ** round(math.log2(math.sqrt(POINTS_PER_CUBE * 4 * math.pi / n_points))))
+    while side > SMALLEST_CUBE:
+        cubes = points.groupBy(*_cell("_q", side)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        if cubes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] <= 2 * POINTS_PER_CUBE * n_points:
+            break
+        side /= 2
+    return side
+
+
+def _meets_sphere(side: float):
+    """True for the cubes ``_cx``, ``_cy``, ``_cz`` that the unit sphere passes through; no other holds a point."""
+    near, far = F.lit(0.0), F.lit(0.0)
+    for a in "xyz":
+        low, high = F.col(f"_c{a}") * F.lit(side), (F.col(f"_c{a}") + 1) * F.lit(side)
+        near += F.pow(F.greatest(F.lit(0.0), low, -high), F.lit(2.0))
+        far += F.pow(F.greatest(F.abs(low), F.abs(high)), F.lit(2.0))
+    return (near <= 1 + 1e-9) & (far >= 1 - 1e-9)
 
 
 def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude", lng: str = "Longitude") -> DataFrame:
@@ -84,7 +100,7 @@ def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude",
     distinct = points.where(valid_point("lat", "lng")).select("lat", "lng").distinct()
     pts = stage_table(distinct.select("lat", "lng", *_unit(F.col("lat"), F.col("lng"), "_q")), "reading-points")
     found = []
-    side = starting_side(pts.count())
+    side = starting_side(pts)
     while True:
         keyed_pts = pts.select("lat", "lng", "_qx", "_qy", "_qz", *_cell("_q", side))
         probes = open_places.select(
@@ -96,19 +112,21 @@ def nearest_points(places: DataFrame, points: DataFrame, lat: str = "Latitude",
             (F.col("_hx") + F.col("_o.dx")).alias("_cx"),
             (F.col("_hy") + F.col("_o.dy")).alias("_cy"),
             (F.col("_hz") + F.col("_o.dz")).alias("_cz"),
-        )
+        ).where(_meets_sphere(side))
         pairs = probes.join(keyed_pts, ["_cx", "_cy", "_cz"], "inner")
         chord = F.sqrt(
             F.pow(F.col("_px") - F.col("_qx"), 2) + F.pow(F.col("_py") - F.col("_qy"), 2) + F.pow(F.col("_pz") - F.col("_qz"), 2)
         )
         dist = haversine_km(F.col("_plat"), F.col("_plng"), F.col("lat"), F.col("lng"))
-        best = pairs.groupBy("_plat", "_plng").agg(
-            F.min(F.struct(dist.alias("d"), F.col("lat").alias("lat"), F.col("lng").alias("lng"), chord.alias("c"))).alias("b")
-        )
+        # Two plain minima are kept while the pairs stream by; no pair is sorted or written.
+        pairs = pairs.select("_plat", "_plng", "lat", "lng", dist.alias("_d"), chord.alias("_c"))
+        best = pairs.groupBy("_plat", "_plng").agg(F.min("_d").alias("_least"), F.min("_c").alias("_chord"))
         final = side >= LAST_CUBE
-        settled = best if final else best.where(F.col("b.c") < F.lit(side - MARGIN))
-        settled = settled.select(
-            "_plat", "_plng", F.col("b.lat").alias("lat"), F.col("b.lng").alias("lng"), F.col("b.d").alias("distance_km")
+        near = best if final else best.where(F.col("_chord") < F.lit(side - MARGIN))
+        # Among the few points at that distance, rounding aside, the exact order decides.
+        ties = pairs.join(near, ["_plat", "_plng"]).where(F.col("_d") <= F.col("_least") * (1 + 1e-12) + 1e-12)
+        settled = ties.groupBy("_plat", "_plng").agg(F.min(F.struct("_d", "lat", "lng")).alias("b")).select(
+            "_plat", "_plng", F.col("b.lat").alias("lat"), F.col("b.lng").alias("lng"), F.col("b._d").alias("distance_km")
         ).checkpoint()
         found.append(settled)
         if final:

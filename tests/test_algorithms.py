@@ -12,7 +12,7 @@ from cellcast.functions.coordinates import EARTH_RADIUS_KM
 from cellcast.operators.cells import cell_day_rollup
 from cellcast.operators.clusters import id_clusters
 from cellcast.operators.imputation import impute_c
-from cellcast.operators.nearest import nearest_points
+from cellcast.operators.nearest import _cell, _unit, nearest_points, starting_side
 from cellcast.operators.neighbors import neighbor_fill
 from cellcast.plans.enrichment import tag_hotels
 from tests.conftest import data_dir
@@ -42,6 +42,22 @@ def test_nearest_points_match_brute_force(spark):
         assert math.isclose(d, haversine(h, best), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_nearest_search_starts_with_small_cubes_in_dense_regions(spark):
+    rng = random.Random(6)
+    points = [(rng.uniform(-80, 80), rng.uniform(-180, 180)) for _ in range(500)]
+    points += [(47 + rng.uniform(0, 0.2), 8 + rng.uniform(0, 0.2)) for _ in range(1500)]
+    df = spark.createDataFrame(points, "lat double, lng double")
+    units = df.select(*_unit(F.col("lat"), F.col("lng"), "_q"))
+    fullest = units.groupBy(*_cell("_q", starting_side(units))).count().agg(F.max("count")).first()[0]
+    assert fullest <= 40
+    places = points[::97] + [(47.1 + rng.uniform(0, 0.05), 8.1) for _ in range(20)]
+    found = nearest_points(spark.createDataFrame(places, "Latitude double, Longitude double"), df).collect()
+    assert len(found) == len(set(places))
+    for r in found:
+        best = min(haversine((r._plat, r._plng), p) for p in points)
+        assert math.isclose(r.distance_km, best, rel_tol=1e-9, abs_tol=1e-7)
+
+
 def test_neighbor_fill_matches_brute_force(spark):
     root = os.path.join(data_dir(), "sf0.001")
     rollup = cell_day_rollup(spark.read.parquet(os.path.join(root, "weather_readings.parquet")))
