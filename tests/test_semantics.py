@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellcast.operators.cells import cell_day_rollup, join_by_cell
 from cellcast.operators.geocode import LookupGeocoder, parse_responses
 from cellcast.operators.http_geocoder import HttpGeocoder
-from cellcast.operators.joins import broadcast_limit, deal, join_dimension, salted_join
+from cellcast.operators.joins import _hot_keys, broadcast_limit, deal, join_dimension, salted_join
 from cellcast.operators.repair import repair_coordinates
 from cellcast.plans.enrichment import ENRICHED_COLUMNS, enrich, tag_hotels
 from cellcast.sources.folders import read_daily, write_daily
@@ -111,10 +111,20 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(facts.join(dim, "k", how).collect(), key=repr)
         salted = sorted(salted_join(facts, dim, "k", how, rows_per_task=4).collect(), key=repr)
         assert salted == plain
+        assert sorted(salted_join(facts, dim, "k", how, pairs_per_task=7).collect(), key=repr) == plain
         broadcast = sorted(join_dimension(facts, dim, "k", how).collect(), key=repr)
         assert broadcast == plain
 
 
+def test_keys_with_many_pairs_are_cut_though_neither_side_is_large(spark):
+    facts = spark.range(1000).selectExpr("if(id < 900, 1, 2) AS k", "id AS f")
+    dim = spark.range(102).selectExpr("if(id < 100, 1, 2) AS k", "id AS d")
+    hot = _hot_keys(facts, dim, "k", 10_000, 3_000, "across", "down").collect()
+    assert [tuple(r) for r in hot] == [(1, 30, None)]
+    few = _hot_keys(facts.where("f < 5"), dim, "k", 10_000, 50, "across", "down").collect()
+    assert [tuple(r) for r in few] == [(1, 5, 2)]
+
+
 def test_hot_keys_are_dealt_over_parts_on_both_sides(spark):
     rows = spark.range(1000).select(F.lit(1).alias("k"), "id")
     hot = spark.createDataFrame([(1, 10, 5)], "k int, across int, down int")
