@@ -54,7 +54,10 @@ def impute_c(readings: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[
     usable = _features(readings.where(is_calendar_date("wthr_date") & _known("avg_tmpr_f")))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_x")
     labelled = assembler.transform(usable.where(_known("avg_tmpr_c") & (F.abs("avg_tmpr_c") < float("inf"))))
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    # Drawn by a hash of the reading: no rows are sorted to repeat the draw, and repeats stay on one side.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "wthr_date", "lat", "lng", "avg_tmpr_f", "avg_tmpr_c"), F.lit(1_000_000))
+    held_out = draw < F.lit(int(holdout * 1_000_000))
+    train, test = labelled.where(~held_out), labelled.where(held_out)
     model = LinearRegression(featuresCol="_x", labelCol="avg_tmpr_c", predictionCol="pred_c").fit(train)
     mae = RegressionEvaluator(labelCol="avg_tmpr_c", predictionCol="pred_c", metricName="mae").evaluate(
         model.transform(test)

@@ -280,6 +280,21 @@ def test_nearest_point_keeps_hotels_at_negative_zero(spark):
     assert got == {1: (0.0, 4.5), 2: (0.0, 4.5), 3: (0.0, 4.5)}
 
 
+def test_imputation_sorts_no_readings(spark, monkeypatch):
+    from pyspark.ml.regression import LinearRegression
+
+    from cellcast.operators.imputation import impute_c
+
+    trained = []
+    fit = LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, rows: trained.append(rows) or fit(self, rows))
+    rows = [("2016-09-%02d" % (i % 28 + 1), i % 7 * 9.0, i % 11 * 8.0, 30.0 + i / 10, (i / 10 - 2) / 1.8) for i in range(1000)]
+    _, error = impute_c(spark.createDataFrame(rows, READINGS))
+    assert error < 1.0
+    assert 700 < trained[0].count() < 900
+    assert "Sort" not in trained[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_imputation_accepts_infinite_values(spark):
     from cellcast.operators.imputation import impute_c
 
