@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.operators.hotels import HOTEL_COLUMNS, further_columns, quoted, with_clear_names
-from cellcast.plans.enrichment import ENRICHED_SCHEMA, attach_hotels, enriched_schema, prepare_hotels
+from cellcast.plans.enrichment import ENRICHED_SCHEMA, attach_hotels_by_day, enriched_schema, prepare_hotels
 from cellcast.sources.folders import read_daily, write_daily
 from cellcast.sources.workspace import remove_own_folder, scratch_path
 
@@ -99,6 +99,6 @@ def refresh_hotel_list(
     same = [F.col(name).eqNullSafe(F.coalesce(F.col(f"_{name}"), F.lit(0))) for name in DIGEST]
     changed = days.join(new, "geohash", "left").where(~(same[0] & same[1] & same[2])).select("wthr_date").distinct()
     rewritten = days.join(changed, "wthr_date", "left_semi").select(*CELL_DAY_COLUMNS)
-    write_daily(attach_hotels(rewritten, tagged), output_path)
+    write_daily(attach_hotels_by_day(rewritten, tagged), output_path, "wthr_date", True)
     remove_own_folder(spark, own)
     return read_daily(spark, output_path, schema)
