@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from cellcast.operators.cells import cell_day_rollup
+from cellcast.operators.grid import multi_precision_rollup
 from cellcast.plans.enrichment import attach_hotels, attach_hotels_by_day
 from cellcast.sources.folders import with_daily_folders
 from tests.compare import diff_rows
 
 READINGS = "wthr_date string, lat double, lng double, avg_tmpr_f double, avg_tmpr_c double, year int, month int, day int"
 HOTELS = "Id bigint, Name string, Address string, City string, Country string, Latitude double, Longitude double, geohash string"
+POINTS = [(-0.5, 3.0), (-0.5, -0.25), (-0.25, -3.0), (90.0, 180.0), (90.0, 179.5), (-90.0, 180.0), (-90.0, -180.0)]
 
 
 def plan(df):
@@ -19,6 +21,19 @@ def same(a, b):
     return not diff_rows(a.columns, map(tuple, a.collect()), b.columns, map(tuple, b.collect()))
 
 
+def test_rollups_sort_no_readings_and_keep_the_least_point(spark):
+    readings = spark.createDataFrame([("2016-08-01", *p, 70.0, 21.0, 2016, 8, 1) for p in POINTS], READINGS)
+    for rollup in (cell_day_rollup(readings, 1), multi_precision_rollup(readings, (1, 2))):
+        assert "SortAggregate" not in plan(rollup)
+    # Each group of points lies in one cell of precision 1.
+    least = {(r.lat, r.lng) for r in cell_day_rollup(readings, 1).collect()}
+    cells = {}
+    for lat, lng in POINTS:
+        cell = (lat >= 45, lat >= 0, lat >= -45, int(min(lng, 179.9) // 45))
+        cells[cell] = min(cells.get(cell, (lat, lng)), (lat, lng))
+    assert least == set(cells.values())
+
+
 def test_hotels_join_their_days_without_a_shuffle_of_the_result(spark):
     dates = [f"2016-08-{d:02d}" for d in range(1, 21)]
     readings = spark.createDataFrame([(d, *p, 70.0, None, 2016, 8, 1) for d in dates for p in [(47.5, 19.05), (48.2, 16.4), (0.1, 0.1)]], READINGS)
