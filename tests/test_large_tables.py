@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cellcast.operators.cells import cell_day_rollup
 from cellcast.operators.grid import multi_precision_rollup
+from cellcast.operators.weather import duplicate_readings
 from cellcast.plans.enrichment import attach_hotels, attach_hotels_by_day
 from cellcast.sources.folders import with_daily_folders
 from tests.compare import diff_rows
@@ -34,6 +35,13 @@ def test_rollups_sort_no_readings_and_keep_the_least_point(spark):
     assert least == set(cells.values())
 
 
+def test_duplicates_are_counted_in_tasks_of_bounded_size(spark):
+    rows = [("2016-08-01", float(i % 90), None, float("nan"), None, 2016, 8, 1) for i in range(100)]
+    found = duplicate_readings(spark.createDataFrame(rows, READINGS), rows_per_task=2)
+    assert "50), REPARTITION_BY_NUM" in plan(found)
+    assert sorted((r.lat, r.copies) for r in found.collect()) == [(float(i), 2) for i in range(10)]
+
+
 def test_hotels_join_their_days_without_a_shuffle_of_the_result(spark):
     dates = [f"2016-08-{d:02d}" for d in range(1, 21)]
     readings = spark.createDataFrame([(d, *p, 70.0, None, 2016, 8, 1) for d in dates for p in [(47.5, 19.05), (48.2, 16.4), (0.1, 0.1)]], READINGS)
